@@ -189,14 +189,14 @@ def upsert_by_key(
 
     Records whose key matches catalogue documents patch those documents under their
     own ids; new keys get the id SHA-1(key).  ``make_doc`` builds the patch struct
-    from a record frame.  ``preprocess`` runs on the batch after ids are assigned
+    from a record frame, whose ``__known`` column tells matched keys from new ones.  ``preprocess`` runs on the batch after ids are assigned
     and before it is applied (identity by default).  One patch per key.
     """
     from tessera.functions.paths import path_id
 
     keyed = files.select("id", file_key.alias("__key")).where(F.col("__key").isNotNull())
     recs = records.withColumnRenamed(record_key, "__key")
-    matched = recs.join(keyed, "__key", "left")
+    matched = recs.join(keyed, "__key", "left").withColumn("__known", F.col("id").isNotNull())
     with_ids = matched.withColumn("id", F.coalesce(F.col("id"), path_id("__key")))
     batch = with_ids.select(*patches(F.col("id"), make_doc(with_ids)), "__key")
     if preprocess is not None:

@@ -127,22 +127,30 @@ def parameter_terms(scenes: DataFrame) -> DataFrame:
 def suggest_by_prefix(files: DataFrame, prefixes: DataFrame, k: int = 5, salt_buckets: int = 32) -> DataFrame:
     """Top-k completions of ``info.name_auto`` per typed prefix, by frequency then value.
 
-    Candidates are expanded only to the few distinct prefix lengths asked for and
-    equi-joined to the prefixes.  The top-k runs in two rounds: first inside
-    (prefix, hash bucket) groups, then over the k survivors of each bucket, so a
-    prefix matching everything (the empty prefix) is never ranked in one group.
+    Each distinct suggestion is keyed by its own lower-cased prefixes of the few
+    distinct lengths that were typed (a short list, bounded by the longest typed
+    prefix), then equi-joined to the typed prefixes.  The top-k runs in two rounds:
+    first inside (prefix, hash bucket) groups, then over the k survivors of each
+    bucket, so a prefix matching everything (the empty prefix) is never ranked in
+    one group.
     """
     freq = files.where(F.col("info.name_auto").isNotNull()).groupBy(
         F.col("info.name_auto").alias("suggestion")
     ).agg(F.count(F.lit(1)).cast("bigint").alias("freq"))
-    typed = prefixes.select(F.col("prefix"), F.lower("prefix").alias("__lp")).distinct().withColumn(
-        "__n", F.length("__lp")
-    )
-    lengths = typed.select("__n").distinct()
-    expanded = freq.crossJoin(F.broadcast(lengths)) if False else freq.join(F.broadcast(lengths), how="cross")
-    keyed = expanded.where(F.length(F.lower("suggestion")) >= F.col("__n")).withColumn(
-        "__lp", F.expr("substring(lower(suggestion), 1, __n)")
-    )
+    typed = prefixes.where(F.col("prefix").isNotNull()).select(
+        F.col("prefix"), F.lower("prefix").alias("__lp")
+    ).distinct().withColumn("__n", F.length("__lp"))
+    lengths = sorted(r[0] for r in typed.select("__n").distinct().collect())
+    if not lengths:
+        return typed.select(
+            "prefix", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("suggestion"),
+            F.lit(None).cast("bigint").alias("freq"),
+        ).limit(0)
+    lowered = F.lower("suggestion")
+    keyed = freq.select(
+        "suggestion", "freq",
+        F.explode(F.filter(F.array(*[F.lit(n) for n in lengths]), lambda n: n <= F.length(lowered))).alias("__n"),
+    ).withColumn("__lp", F.expr("substring(lower(suggestion), 1, __n)"))
     matched = keyed.join(F.broadcast(typed), ["__lp", "__n"])
     bucket = F.pmod(F.xxhash64("suggestion"), F.lit(salt_buckets))
     order = [F.desc("freq"), F.asc("suggestion")]

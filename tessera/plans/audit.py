@@ -22,12 +22,6 @@ def coverage_summary(spark: SparkSession, base: str) -> DataFrame:
     return audit.coverage_summary(spot_coverage(spark, base))
 
 
-def missing_file_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Per spot and in total: listed archive files with no catalogue document."""
-    summary = coverage_summary(spark, base)
-    return summary.select("spot", "total", "indexed", "missing", "pct_missing")
-
-
 def with_path_id(spark: SparkSession, base: str) -> DataFrame:
     """Every listed line keyed by the SHA-1 id of its path."""
     return inputs.listed_paths(spark, base).select("spot", "line_no", "path", path_id("path").alias("id"))
@@ -148,6 +142,16 @@ def read_spot_map(spark: SparkSession, base: str) -> DataFrame:
     return inputs.spot_map(spark, base)
 
 
+def spot_map_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Spot map lines that are not 'spot root', with line_no and reason."""
+    return inputs.spot_map_parsed(spark, base).rejects
+
+
+def manifest_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Lines of the newest manifests that are not five-field entries."""
+    return inputs.manifests(spark, base).rejects
+
+
 def read_manifests(spark: SparkSession, base: str) -> DataFrame:
     return inputs.manifests(spark, base).rows
 
@@ -190,9 +194,3 @@ def flag_canonical_paths(spark: SparkSession, base: str) -> DataFrame:
         inputs.dir_docs(spark, base), inputs.link_map(spark, base), inputs.spot_map(spark, base), "path"
     )
 
-
-def pending_spots(spark: SparkSession, base: str, done: list[str] | None = None) -> DataFrame:
-    """Map spots whose names are not in ``done``, the spots an earlier run completed."""
-    from tessera.operators.repair import pending_spots as pending
-
-    return pending(inputs.spot_map(spark, base), spark.createDataFrame([(d,) for d in (done or [])], "spot string"))
