@@ -97,20 +97,7 @@ def missing_files(paths: DataFrame, files: DataFrame) -> DataFrame:
 
 def spot_coverage(paths: DataFrame, spot_map: DataFrame, files: DataFrame) -> DataFrame:
     """Per map spot: distinct listed paths, indexed (ambiguous counts), missing, pct_missing."""
-    distinct = paths.select("spot", "path").distinct()
-    marked = exists_by_keys(distinct, [path_id("path")], files, [F.col("id")], ["id"])
-    per_spot = marked.groupBy("spot").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("n_hits") > 0).alias("indexed"),
-    )
-    spots = spot_map.select("spot")
-    joined = spots.join(per_spot, "spot", "left")
-    total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
-    indexed = F.coalesce(F.col("indexed"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "spot", total.alias("total"), indexed.alias("indexed"), (total - indexed).alias("missing"),
-        pct(total - indexed, total, 0.0).alias("pct_missing"),
-    )
+    return coverage_from_marked(mark_listed(paths, files), spot_map)
 
 
 def coverage_summary(coverage: DataFrame) -> DataFrame:
@@ -130,11 +117,23 @@ def coverage_summary(coverage: DataFrame) -> DataFrame:
     )
 
 
-def audit_report_rows(paths: DataFrame, files: DataFrame) -> DataFrame:
+def mark_listed(paths: DataFrame, files: DataFrame) -> DataFrame:
+    """Every listed line (duplicates kept) with ``n_hits``: catalogue rows whose id is SHA-1(path).
+
+    One shuffle join of the listing against the catalogue's (id, n_hits); the
+    audit outputs are all derived from this table.
+    """
+    counts = key_counts(files, [F.col("id")], ["id"])
+    keyed = paths.withColumn("id", path_id("path"))
+    return keyed.join(counts, "id", "left").select(
+        "spot", "line_no", "path", F.coalesce(F.col("n_hits"), F.lit(0)).cast("bigint").alias("n_hits")
+    )
+
+
+def report_rows_from_marked(marked: DataFrame) -> DataFrame:
     """Per listed spot: a summary line then its distinct missing paths, as (spot, kind, text)."""
-    distinct = paths.select("spot", "path").distinct()
-    marked = exists_by_keys(distinct, [path_id("path")], files, [F.col("id")], ["id"])
-    counts = marked.groupBy("spot").agg(
+    distinct = marked.select("spot", "path", "n_hits").distinct()
+    counts = distinct.groupBy("spot").agg(
         F.count(F.lit(1)).alias("total"), F.count_if(F.col("n_hits") > 0).alias("indexed")
     )
     missing = F.col("total") - F.col("indexed")
@@ -146,10 +145,30 @@ def audit_report_rows(paths: DataFrame, files: DataFrame) -> DataFrame:
             F.format_number(pct(missing, F.col("total"), 0.0), 2).alias("p"),
         ).alias("text"),
     )
-    lost = marked.where(F.col("n_hits") == 0).select("spot", F.lit("missing").alias("kind"), F.col("path").alias("text"))
+    lost = distinct.where(F.col("n_hits") == 0).select("spot", F.lit("missing").alias("kind"), F.col("path").alias("text"))
     return summary.unionByName(lost)
 
 
+def coverage_from_marked(marked: DataFrame, spot_map: DataFrame) -> DataFrame:
+    """Per map spot: distinct listed paths, indexed, missing, pct_missing."""
+    per_spot = marked.select("spot", "path", "n_hits").distinct().groupBy("spot").agg(
+        F.count(F.lit(1)).alias("total"),
+        F.count_if(F.col("n_hits") > 0).alias("indexed"),
+    )
+    joined = spot_map.select("spot").join(per_spot, "spot", "left")
+    total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
+    indexed = F.coalesce(F.col("indexed"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "spot", total.alias("total"), indexed.alias("indexed"), (total - indexed).alias("missing"),
+        pct(total - indexed, total, 0.0).alias("pct_missing"),
+    )
+
+
+def audit_report_rows(paths: DataFrame, files: DataFrame) -> DataFrame:
+    """Per listed spot: a summary line then its distinct missing paths, as (spot, kind, text)."""
+    return report_rows_from_marked(mark_listed(paths, files))
+
+
 def dir_file_counts(directories: DataFrame, files: DataFrame, dir_col: str = "path") -> DataFrame:
     """Files directly in each requested directory, 0 when none."""
     wanted = directories.select(F.col(dir_col).alias("directory")).where(F.col("directory").isNotNull()).distinct()
