@@ -49,38 +49,58 @@ def sync_location(files: DataFrame, status: DataFrame) -> DataFrame:
     return ch.apply_changes(files, changed)
 
 
-def build_level1_documents(tape: DataFrame, files: DataFrame, spot_map: DataFrame) -> DataFrame:
-    """(id, info) for on-tape-only paths unknown to the catalogue, built from path and size."""
+def tape_summary(tape: DataFrame) -> DataFrame:
+    """(path, location, tape_size) per distinct tape path with a known stage.
+
+    on_disk when any row is D or R, else on_tape when any is T; tape_size is the
+    largest size among the T rows.  One map-side-combined aggregation.
+    """
     stage = F.col("stage")
-    per_path = tape.where(F.col("path").isNotNull()).groupBy("path").agg(
-        F.max(F.when(stage == "T", F.col("size"))).alias("size"),
-        F.count_if(stage == "T").alias("n_t"),
-        F.count_if(stage.isin("D", "R")).alias("n_d"),
+    per_path = tape.where(F.col("path").isNotNull() & stage.isin("T", "D", "R")).groupBy("path").agg(
+        F.max(F.when(stage == "T", F.col("size"))).alias("tape_size"),
+        F.max(stage.isin("D", "R")).alias("__disk"),
     )
-    tape_only = per_path.where((F.col("n_t") > 0) & (F.col("n_d") == 0)).withColumn("id", path_id("path"))
-    unknown = tape_only.join(files.select("id"), "id", "left_anti")
-    with_spot = assign_spot(unknown, spot_map, "path")
+    location = F.when(F.col("__disk"), F.lit("on_disk")).otherwise(F.lit("on_tape"))
+    return per_path.select("path", location.alias("location"), "tape_size")
+
+
+def level1_documents(unknown_on_tape: DataFrame, spot_map: DataFrame) -> DataFrame:
+    """(id, info) built from path and size alone for on-tape paths the catalogue lacks."""
+    with_spot = assign_spot(unknown_on_tape, spot_map, "path")
     name = base_name("path")
     directory = F.regexp_extract("path", r"^(?s)(.*)/", 1)
     info = info_struct(
-        name=name, name_auto=name, directory=directory, size=F.col("size"), md5=F.lit(""),
+        name=name, name_auto=name, directory=directory, size=F.col("tape_size"), md5=F.lit(""),
         location=F.lit("on_tape"), type=F.lit("file"), format=file_format("path"), spot_name=F.col("spot"),
     )
-    return with_spot.select("id", info.alias("info"))
+    return with_spot.select(path_id("path").alias("id"), info.alias("info"))
+
+
+def build_level1_documents(tape: DataFrame, files: DataFrame, spot_map: DataFrame) -> DataFrame:
+    """(id, info) for on-tape-only paths unknown to the catalogue, built from path and size."""
+    tape_only = tape_summary(tape).where(F.col("location") == "on_tape").withColumn("id", path_id("path"))
+    unknown = tape_only.join(files.select("id"), "id", "left_anti")
+    return level1_documents(unknown, spot_map)
+
+
+def tape_status(files: DataFrame, tape: DataFrame) -> DataFrame:
+    """(path, id, status, old_location, new_location, tape_size) per located tape path, one join."""
+    summary = tape_summary(tape)
+    status = location_status(files, summary.select("path", "location"))
+    return status.join(summary.select("path", "tape_size"), "path")
 
 
-def sync_tape_inventory(files: DataFrame, tape: DataFrame, spot_map: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(new catalogue, rescan paths, status) of a whole tape sync.
+def sync_tape_inventory(files: DataFrame, status: DataFrame, spot_map: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(new catalogue, rescan paths) of a whole tape sync from a precomputed ``tape_status``.
 
     Existing documents get the inventory's location; unknown on-tape files get
     level-1 documents; unknown on-disk files are listed for a rescan instead.
     """
-    locations = classify_tape_stage(tape)
-    status = location_status(files, locations)
     updated = sync_location(files, status)
-    level1 = build_level1_documents(tape, files, spot_map)
-    rescan = status.where((F.col("status") == "unknown") & (F.col("new_location") == "on_disk")).select("path")
-    return updated.unionByName(level1), rescan, status
+    unknown = status.where(F.col("status") == "unknown")
+    level1 = level1_documents(unknown.where(F.col("new_location") == "on_tape").select("path", "tape_size"), spot_map)
+    rescan = unknown.where(F.col("new_location") == "on_disk").select("path")
+    return updated.unionByName(level1), rescan
 
 
 def manifest_by_path(manifest: DataFrame, spot_map: DataFrame) -> DataFrame:

@@ -44,11 +44,16 @@ def build_level1_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sync_tape_inventory(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
-    """Whole tape sync: writes the new catalogue, the rescan list and the changed count; returns the catalogue."""
+    """Whole tape sync: writes the new catalogue, the rescan list and the changed count; returns the catalogue.
+
+    The per-path status against the catalogue is computed once and written; the
+    rescan list, the changed count and the new catalogue are derived from it.
+    """
     files = inputs.file_docs(spark, base)
-    catalog, rescan, status = repair.sync_tape_inventory(files, inputs.tape_files(spark, base),
-                                                         inputs.spot_map(spark, base))
     target = out_dir or work_path(spark, "sync-tape")
+    sinks.write_table(repair.tape_status(files, inputs.tape_files(spark, base)), f"{target}/status")
+    status = sinks.read_table(spark, f"{target}/status")
+    catalog, rescan = repair.sync_tape_inventory(files, status, inputs.spot_map(spark, base))
     sinks.write_lines(rescan, "path", f"{target}/rescan")
     changed = status.where(F.col("status") == "changed").groupBy().count().select(
         F.col("count").cast("bigint").alias("n_changed")
@@ -73,7 +78,7 @@ def checksum_mismatches(spark: SparkSession, base: str) -> DataFrame:
 
 def _done_spots(spark: SparkSession, done_dir: str) -> DataFrame:
     try:
-        return spark.read.text(done_dir).select(F.col("value").alias("spot"))
+        return spark.read.text(f"{done_dir}/*").select(F.col("value").alias("spot"))
     except Exception:
         return spark.createDataFrame([], "spot string")
 
