@@ -115,20 +115,41 @@ def apply_changes(files: DataFrame, changes: DataFrame, doc: str = "doc") -> Dat
     return existing.unionByName(fresh).where("__present").drop("__present")
 
 
-def change_outcomes(files: DataFrame, changes: DataFrame) -> DataFrame:
+# Changes of one id are ordered within seq ranges of this width, so no window
+# partition holds more than this many rows however many changes one id has.
+SEQ_BUCKET = 1 << 16
+
+
+def change_outcomes(files: DataFrame, changes: DataFrame, bucket_width: int = SEQ_BUCKET) -> DataFrame:
     """Per change (seq, id, op, outcome, reason), each seeing the effect of earlier ones.
 
     Presence before a change is the effect of the id's previous index, update or
-    delete, else whether the catalogue held the id.  The per-id ordering is a
-    window over the (small) change batch only.
+    delete, else whether the catalogue held the id.  The scan is two-level so a
+    hot id never lands whole in one task: inside each (id, seq range) a window
+    finds the previous effect; across ranges a window over the per-range
+    summaries (one row per range) carries the last effect forward.  Catalogue
+    presence is joined to those summaries, not to every change.
     """
-    ids = changes.select("id").distinct()
-    known = files.select("id").join(ids, "id", "left_semi").withColumn("__known", F.lit(True))
     effect = F.when(F.col("op").isin("index", "update"), F.lit(True)).when(F.col("op") == "delete", F.lit(False))
-    w = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    staged = changes.select("seq", "id", "op").join(known, "id", "left")
-    before = F.coalesce(F.last(effect, ignorenulls=True).over(w), F.coalesce(F.col("__known"), F.lit(False)))
-    with_before = staged.withColumn("__before", before)
+    staged = changes.select(
+        "seq", "id", "op", effect.alias("__eff"), F.floor(F.col("seq") / F.lit(bucket_width)).alias("__bucket")
+    )
+    inner = Window.partitionBy("id", "__bucket").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    with_prev = staged.withColumn("__prev", F.last("__eff", ignorenulls=True).over(inner))
+    summaries = staged.groupBy("id", "__bucket").agg(
+        F.max_by("__eff", F.when(F.col("__eff").isNotNull(), F.col("seq"))).alias("__last")
+    )
+    ids = summaries.select("id").distinct()
+    known = files.select("id").join(ids, "id", "left_semi").withColumn("__known", F.lit(True))
+    outer = Window.partitionBy("id").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = summaries.join(known, "id", "left").select(
+        "id", "__bucket",
+        F.coalesce(F.last("__last", ignorenulls=True).over(outer), F.coalesce(F.col("__known"), F.lit(False)))
+        .alias("__carry"),
+    )
+    joined = with_prev.join(carried, ["id", "__bucket"], "left")
+    before = F.coalesce(F.col("__prev"), F.col("__carry"))
+    with_before = joined.withColumn("__before", before)
     outcome = (
         F.when((F.col("op") == "index") & F.col("__before"), F.lit("replaced"))
         .when(F.col("op") == "index", F.lit("created"))

@@ -59,8 +59,9 @@ def check(spark, files, batch):
     got = sorted(tuple(norm(v) for v in r) for r in flatten_info(ch.apply_changes(files, batch)).collect())
     want = sorted(flat(k, v) for k, v in expected_state.items())
     assert got == want
-    outcomes = sorted((r["seq"], r["outcome"]) for r in ch.change_outcomes(files, batch).collect())
-    assert outcomes == sorted(expected_outcomes)
+    for width in (ch.SEQ_BUCKET, 2):
+        outcomes = sorted((r["seq"], r["outcome"]) for r in ch.change_outcomes(files, batch, width).collect())
+        assert outcomes == sorted(expected_outcomes)
 
 
 def test_batch_over_catalogue(spark, sf001):
