@@ -65,16 +65,25 @@ def local_path(path: str) -> str:
     return path
 
 
+# Outcomes of size checks, per session and plan, so one small table read by
+# several joins of a job is counted once.
+_checked: dict[tuple[str, int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast ``df`` only when it provably holds at most ``limit`` rows.
 
     The check reads at most ``limit + 1`` rows.  Beyond the bound the frame is
     returned unchanged, so the join falls back to a shuffle join and adaptive
-    execution decides at run time.
+    execution decides at run time.  The outcome is remembered for the session
+    and the plan's semantic hash, so the same dimension table is counted once.
     """
-    if df.limit(limit + 1).count() <= limit:
-        return F.broadcast(df)
-    return df
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), limit)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(limit + 1).count() <= limit
+        _checked[key] = small
+    return F.broadcast(df) if small else df
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:

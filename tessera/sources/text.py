@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.paths import clean_line
+from tessera.session import bounded_broadcast
 
 # The spot map's test spot, never a real storage unit.
 EXCLUDED_SPOTS = ["spot-2502-backup-test"]
@@ -104,7 +105,7 @@ def read_manifests(lines: DataFrame, spot_map: DataFrame) -> Parsed:
         F.get("fields", 4).try_cast("timestamp").alias("mtime"),
     )
     roots = spot_map.select("spot", "root")
-    located = entries.join(F.broadcast(roots) if _is_small(roots) else roots, "spot").withColumn(
+    located = entries.join(bounded_broadcast(roots), "spot").withColumn(
         "path", F.concat(F.col("root"), F.lit("/"), F.col("relpath"))
     )
     latest = located.groupBy("spot", "path").agg(
@@ -113,12 +114,6 @@ def read_manifests(lines: DataFrame, spot_map: DataFrame) -> Parsed:
     return Parsed(latest, rejects)
 
 
-def _is_small(df: DataFrame) -> bool:
-    from tessera.session import BROADCAST_ROW_LIMIT
-
-    return df.limit(BROADCAST_ROW_LIMIT + 1).count() <= BROADCAST_ROW_LIMIT
-
-
 def read_deposit_logs(lines: DataFrame) -> Parsed:
     """Deposit log lines (log_name, line_no, line) -> events.
 
