@@ -6,7 +6,7 @@ later "update" patches leaves, the newest non-NULL value of each leaf winning.
 That fold equals applying the changes one by one, but is a partial aggregation
 (skew-safe, no per-id sort) and the catalogue is touched by a single join on id.
 When the folded batch is provably small it is broadcast, so the catalogue is
-never shuffled; otherwise the join falls back to a shuffle on id.
+never shuffled; otherwise one full outer shuffle join on id does all the work.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.schema import INFO_SCALARS, PHENOMENA_TYPE
-from tessera.session import bounded_broadcast
+from tessera.session import BROADCAST_ROW_LIMIT, bounded_broadcast, provably_small
 
 RESET_OPS = ["index", "delete"]
 KNOWN_OPS = ["index", "update", "delete"]
@@ -90,16 +90,32 @@ def _new_info(base_present: Column, base_info: Column) -> tuple[Column, Column]:
     return present, info
 
 
-def apply_changes(files: DataFrame, changes: DataFrame, doc: str = "doc") -> DataFrame:
+def apply_changes(
+    files: DataFrame, changes: DataFrame, doc: str = "doc", broadcast_limit: int = BROADCAST_ROW_LIMIT
+) -> DataFrame:
     """The catalogue (id, info) after applying ``changes`` in seq order.
 
     'index' sets the whole document, 'update' patches non-NULL leaves (structs
     merge, arrays are replaced, an absent id is inserted from the patch), 'delete'
-    removes the id (unknown ids are ignored); other ops change nothing.
+    removes the id (unknown ids are ignored); other ops change nothing.  The
+    folded batch is broadcast only when it has at most ``broadcast_limit`` ids.
     """
     folded = fold_changes(changes, doc).withColumn("__touched", F.lit(True))
-    small = bounded_broadcast(folded)
     cat = files.select("id", "info")
+    if not provably_small(folded, broadcast_limit):
+        # A large batch: one full outer shuffle join on id meets every stored
+        # document with its folded changes, and absent ids come out as inserts.
+        joined = cat.withColumn("__stored", F.lit(True)).join(folded, "id", "full")
+        stored = F.coalesce(F.col("__stored"), F.lit(False))
+        present, info = _new_info(stored, F.col("info"))
+        touched = F.coalesce(F.col("__touched"), F.lit(False))
+        return joined.select(
+            "id",
+            F.when(touched, info).otherwise(F.col("info")).alias("info"),
+            F.when(touched, present).otherwise(F.lit(True)).alias("__present"),
+        ).where("__present").drop("__present")
+    # A small batch is broadcast, so the catalogue is read in place and never shuffled.
+    small = F.broadcast(folded)
     joined = cat.join(small, "id", "left")
     present, info = _new_info(F.lit(True), F.col("info"))
     touched = F.coalesce(F.col("__touched"), F.lit(False))

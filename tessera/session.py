@@ -25,6 +25,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
     )
     spark = builder.getOrCreate()
@@ -70,20 +71,27 @@ def local_path(path: str) -> str:
 _checked: dict[tuple[str, int, int], bool] = {}
 
 
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``limit`` rows.
+def provably_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` holds at most ``limit`` rows, reading at most ``limit + 1``.
 
-    The check reads at most ``limit + 1`` rows.  Beyond the bound the frame is
-    returned unchanged, so the join falls back to a shuffle join and adaptive
-    execution decides at run time.  The outcome is remembered for the session
-    and the plan's semantic hash, so the same dimension table is counted once.
+    The outcome is remembered for the session and the plan's semantic hash, so
+    the same dimension table is counted once however many joins read it.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), limit)
     small = _checked.get(key)
     if small is None:
         small = df.limit(limit + 1).count() <= limit
         _checked[key] = small
-    return F.broadcast(df) if small else df
+    return small
+
+
+def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only when it provably holds at most ``limit`` rows.
+
+    Beyond the bound the frame is returned unchanged, so the join falls back to
+    a shuffle join and adaptive execution decides at run time.
+    """
+    return F.broadcast(df) if provably_small(df, limit) else df
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:

@@ -56,9 +56,12 @@ def as_dicts(rows, doc_col):
 def check(spark, files, batch):
     docs = {r["id"]: (r["info"].asDict(recursive=True) if r["info"] else None) for r in files.collect()}
     expected_state, expected_outcomes = apply_sequentially(docs, as_dicts(batch.collect(), "doc"))
-    got = sorted(tuple(norm(v) for v in r) for r in flatten_info(ch.apply_changes(files, batch)).collect())
     want = sorted(flat(k, v) for k, v in expected_state.items())
-    assert got == want
+    # A limit of 0 forces the shuffle join taken by batches too large to broadcast.
+    for limit in (ch.BROADCAST_ROW_LIMIT, 0):
+        applied = ch.apply_changes(files, batch, broadcast_limit=limit)
+        got = sorted(tuple(norm(v) for v in r) for r in flatten_info(applied).collect())
+        assert got == want
     for width in (ch.SEQ_BUCKET, 2):
         outcomes = sorted((r["seq"], r["outcome"]) for r in ch.change_outcomes(files, batch, width).collect())
         assert outcomes == sorted(expected_outcomes)
