@@ -34,14 +34,18 @@ class Parsed(NamedTuple):
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw lines of text files as (log_name, line_no, line).
 
-    ``line_no`` orders lines within a file: split start and a monotonically
-    increasing id taken directly after the scan, so it follows the file order.
+    ``line_no`` increases with the line order of each file (it is not dense):
+    the byte offset where the line's split starts plus the row's position in
+    its task, taken directly after the scan.  A split of ``n`` bytes holds at
+    most ``n`` lines, so no line number reaches the next split's offset; a
+    full-size split always starts its own task, and only a file's last split
+    can share a task with other files' lines, which only raises its numbers.
     """
     raw = spark.read.text(path)
+    row_in_task = F.monotonically_increasing_id() - F.spark_partition_id().cast("bigint") * F.lit(1 << 33)
     return raw.select(
         F.col("_metadata.file_name").alias("log_name"),
-        (F.col("_metadata.file_block_start") * F.lit(1 << 20)
-         + F.monotonically_increasing_id()).alias("line_no"),
+        (F.col("_metadata.file_block_start") + row_in_task).alias("line_no"),
         F.col("value").alias("line"),
     )
 

@@ -23,6 +23,31 @@ def scratch():
     return tempfile.mkdtemp(prefix="tessera-test-")
 
 
+def test_line_numbers_follow_file_order_across_splits(spark):
+    # Made-up log files of numbered lines, read in splits of a few kilobytes.
+    folder = scratch()
+    sizes = [5000, 3, 700, 1, 20000]
+    for k, n in enumerate(sizes):
+        with open(os.path.join(folder, f"part{k}.log"), "w") as fh:
+            for i in range(n):
+                fh.write(f"{i} {'x' * (i % 50)}\n" if i % 7 == 0 else f"{i}\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "16")
+    try:
+        lines = text.read_text_lines(spark, folder)
+        assert lines.rdd.getNumPartitions() > 10
+        rows = lines.select("log_name", "line_no", "line").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r["log_name"], []).append((r["line_no"], int(r["line"].split(" ")[0])))
+    assert sorted(len(v) for v in by_file.values()) == sorted(sizes)
+    for numbered in by_file.values():
+        assert [k for _, k in sorted(numbered)] == list(range(len(numbered)))
+
+
 def test_spot_map_odd_lines(spark):
     # Made-up spot map lines: blanks, tabs, a malformed line, the excluded spot, a repeat.
     lines = spark.createDataFrame(
