@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.paths import base_name, doc_path, file_format, path_id
@@ -49,6 +49,56 @@ def sync_location(files: DataFrame, status: DataFrame) -> DataFrame:
     return ch.apply_changes(files, changed)
 
 
+def _with_file_location(file_col: Column, file_type, location: Column) -> Column:
+    """A scene's ``file`` struct with ``location`` set; a NULL struct becomes one holding only it."""
+    stub = F.struct(*[
+        (location if f.name == "location" else F.lit(None)).cast(f.dataType).alias(f.name) for f in file_type.fields
+    ])
+    return F.when(file_col.isNull(), stub).otherwise(file_col.withField("location", location))
+
+
+def set_scene_location(scenes: DataFrame, locations: DataFrame) -> DataFrame:
+    """Scenes with ``file.location`` set for every located path, by id = SHA-1(path).
+
+    An unknown id gets a stub scene holding only its id and the location.  One
+    full outer join on id meets the scene catalogue with the located paths.
+    """
+    file_type = scenes.schema["file"].dataType
+    located = locations.select(path_id("path").alias("id"), F.col("location").alias("__loc"))
+    joined = scenes.withColumn("__stored", F.lit(True)).join(located, "id", "full")
+    loc = F.col("__loc")
+    new_file = F.when(loc.isNotNull(), _with_file_location(F.col("file"), file_type, loc)).otherwise(F.col("file"))
+    return joined.select(*[new_file.alias(c) if c == "file" else F.col(c) for c in scenes.columns])
+
+
+def scene_location_status(scenes: DataFrame, locations: DataFrame) -> DataFrame:
+    """(path, status, n_scenes, new_location) per located path, scenes matched on exact ``file.path``.
+
+    Every scene carrying the path counts as updated, whatever its stored
+    location; a path no scene carries is 'unknown'.  Scene paths are counted
+    with a map-side-combined aggregation before the join.
+    """
+    per_path = scenes.where(F.col("file.path").isNotNull()).groupBy(F.col("file.path").alias("path")).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    joined = locations.select("path", "location").join(per_path, "path", "left")
+    n = F.coalesce(F.col("__n"), F.lit(0)).cast("bigint")
+    status = F.when(n > 0, F.lit("updated")).otherwise(F.lit("unknown"))
+    return joined.select("path", status.alias("status"), n.alias("n_scenes"), F.col("location").alias("new_location"))
+
+
+def sync_scene_location(scenes: DataFrame, status: DataFrame) -> DataFrame:
+    """The scene catalogue with ``file.location`` set on every scene of an updated path; nothing inserted."""
+    updates = status.where(F.col("status") == "updated").select(
+        F.col("path").alias("__path"), F.col("new_location").alias("__loc")
+    )
+    file_type = scenes.schema["file"].dataType
+    joined = scenes.withColumn("__path", F.col("file.path")).join(bounded_broadcast(updates), "__path", "left")
+    loc = F.col("__loc")
+    new_file = F.when(loc.isNotNull(), _with_file_location(F.col("file"), file_type, loc)).otherwise(F.col("file"))
+    return joined.select(*[new_file.alias(c) if c == "file" else F.col(c) for c in scenes.columns])
+
+
 def tape_summary(tape: DataFrame) -> DataFrame:
     """(path, location, tape_size) per distinct tape path with a known stage.
 

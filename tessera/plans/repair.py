@@ -37,6 +37,25 @@ def sync_location(spark: SparkSession, base: str, out_dir: str | None = None) ->
     return status
 
 
+def set_scene_location(spark: SparkSession, base: str) -> DataFrame:
+    """Every tape path's location set on the scene with its id; unknown ids get stub scenes."""
+    locations = repair.classify_tape_stage(inputs.tape_files(spark, base))
+    return repair.set_scene_location(inputs.scene_docs(spark, base), locations)
+
+
+def sync_scene_location(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """Per located path: scenes updated or path unknown; the new scene catalogue and unknown list are written."""
+    scenes = inputs.scene_docs(spark, base)
+    status = repair.scene_location_status(scenes, repair.classify_tape_stage(inputs.tape_files(spark, base)))
+    target = out_dir or work_path(spark, "sync-scene-location")
+    sinks.write_table(status, f"{target}/status")
+    status = sinks.read_table(spark, f"{target}/status")
+    sinks.write_table(repair.sync_scene_location(scenes, status), f"{target}/catalog",
+                      source=f"{base}/scene_docs.parquet")
+    sinks.write_lines(status.where(F.col("status") == "unknown"), "path", f"{target}/unknown")
+    return status
+
+
 def build_level1_documents(spark: SparkSession, base: str) -> DataFrame:
     docs = repair.build_level1_documents(inputs.tape_files(spark, base), inputs.file_docs(spark, base),
                                          inputs.spot_map(spark, base))

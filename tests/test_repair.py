@@ -62,6 +62,39 @@ def test_sync_tape_inventory_matches_brute_force(spark, folder):
             assert norm(row[f]) == norm(info.get(f)), (key, f)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sync_scene_location_matches_brute_force(spark, folder):
+    base = data_dir(folder)
+    out = tempfile.mkdtemp() + "/out"
+    status = {r["path"]: r for r in jobs.sync_scene_location(spark, base, out_dir=out).collect()}
+    per = {}
+    for r in table(spark, base, "tape_files").collect():
+        if r["path"] is not None and r["stage"] in ("T", "D", "R"):
+            per[r["path"]] = per.get(r["path"], False) or r["stage"] in ("D", "R")
+    scenes = table(spark, base, "scene_docs").collect()
+    carried = {}
+    for r in scenes:
+        if r["file"] is not None and r["file"]["path"] is not None:
+            carried[r["file"]["path"]] = carried.get(r["file"]["path"], 0) + 1
+    assert set(status) == set(per)
+    for path, disk in per.items():
+        row = status[path]
+        assert row["n_scenes"] == carried.get(path, 0)
+        assert row["status"] == ("updated" if path in carried else "unknown")
+        assert row["new_location"] == ("on_disk" if disk else "on_tape")
+    written = {r["id"]: r for r in spark.read.parquet(f"{out}/catalog").collect()}
+    assert len(written) == len(scenes)
+    for r in scenes:
+        path = r["file"]["path"] if r["file"] is not None else None
+        want = r["file"]["location"] if r["file"] is not None else None
+        if path in per:
+            want = "on_disk" if per[path] else "on_tape"
+        got = written[r["id"]]["file"]
+        assert (got["location"] if got is not None else None) == want
+    unknown = {r["value"] for r in spark.read.text(f"{out}/unknown").collect()}
+    assert unknown == {p for p in per if p not in carried}
+
+
 def test_level1_formats_follow_rules(spark, sf001):
     docs = jobs.build_level1_documents(spark, sf001)
     checked = docs.select("format", file_format(F.concat("directory", F.lit("/"), "name")).alias("expected"))
