@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.geometry import ring_intersects_box
 from tessera.functions.paths import doc_path
+from tessera.session import bounded_broadcast
 
 DISPLAY_TYPE = "spatial.geometries.display.type"
 
@@ -132,7 +133,8 @@ def suggest_by_prefix(files: DataFrame, prefixes: DataFrame, k: int = 5, salt_bu
     prefix), then equi-joined to the typed prefixes.  The top-k runs in two rounds:
     first inside (prefix, hash bucket) groups, then over the k survivors of each
     bucket, so a prefix matching everything (the empty prefix) is never ranked in
-    one group.
+    one group; each round also keeps only k rows per group before its shuffle.
+    The typed prefixes are broadcast only when a bounded count proves them few.
     """
     freq = files.where(F.col("info.name_auto").isNotNull()).groupBy(
         F.col("info.name_auto").alias("suggestion")
@@ -151,7 +153,7 @@ def suggest_by_prefix(files: DataFrame, prefixes: DataFrame, k: int = 5, salt_bu
         "suggestion", "freq",
         F.explode(F.filter(F.array(*[F.lit(n) for n in lengths]), lambda n: n <= F.length(lowered))).alias("__n"),
     ).withColumn("__lp", F.expr("substring(lower(suggestion), 1, __n)"))
-    matched = keyed.join(F.broadcast(typed), ["__lp", "__n"])
+    matched = keyed.join(bounded_broadcast(typed), ["__lp", "__n"])
     bucket = F.pmod(F.xxhash64("suggestion"), F.lit(salt_buckets))
     order = [F.desc("freq"), F.asc("suggestion")]
     w1 = Window.partitionBy("prefix", "__b").orderBy(*order)
