@@ -30,6 +30,23 @@ INFO_LEAVES = [(c, c) for c in INFO_SCALARS] + [
 ]
 
 
+def merge_by_id(table: DataFrame, patch: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``table`` full-outer-joined with ``patch`` (one row per id) on ``id``.
+
+    Rows of ``table`` gain the patch's columns (NULL when not patched); patch ids
+    absent from ``table`` come as rows whose table columns are NULL.  A provably
+    small patch is broadcast, so the table is read in place and never shuffled;
+    otherwise this is one full outer shuffle join.
+    """
+    if not provably_small(patch, broadcast_limit):
+        return table.join(patch, "id", "full")
+    small = F.broadcast(patch)
+    existing = table.join(small, "id", "left")
+    known = table.select("id").join(small.select("id"), "id", "left_semi")
+    fresh = patch.join(known, "id", "left_anti")
+    return existing.unionByName(fresh, allowMissingColumns=True)
+
+
 def fold_changes(changes: DataFrame, doc: str = "doc") -> DataFrame:
     """One row per id summarising its changes in seq order.
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.paths import is_under, path_id, strip_trailing_slashes
+from tessera.operators.changes import merge_by_id
 from tessera.operators.hierarchy import deepest_owner
 
 RECORD_OUTPUT = ["id", "path", "archive_path", "title", "url", "record_type"]
@@ -45,14 +46,15 @@ def upsert_record_fields(dirs: DataFrame, tags: DataFrame, key_col: str = "path"
     """Set title, url, record_type on the rows with id SHA-1(key); insert absent ids.
 
     ``tags`` holds (key, title, url, record_type), one row per key.  Inserted rows
-    carry id, path (the key) and the three fields; other columns are NULL.
+    carry id, path (the key) and the three fields; other columns are NULL.  A
+    small tag set is broadcast, so the catalogue is not shuffled for it.
     """
     keyed = tags.select(
         path_id(key_col).alias("id"), F.col(key_col).alias("__path"),
         F.col("title").alias("__t"), F.col("url").alias("__u"), F.col("record_type").alias("__r"),
         F.lit(True).alias("__hit"),
     )
-    joined = dirs.join(keyed, "id", "full")
+    joined = merge_by_id(dirs, keyed)
     hit = F.coalesce(F.col("__hit"), F.lit(False))
     cols = []
     for c in dirs.columns:
@@ -191,7 +193,7 @@ def attach_readmes(dirs: DataFrame, contents: DataFrame) -> DataFrame:
         path_id(F.regexp_extract("path", r"^(?s)(.*)/", 1)).alias("id"), F.col("content").alias("__readme"),
         F.struct("path").alias("__src"),
     ).groupBy("id").agg(F.max_by("__readme", "__src").alias("__readme"))
-    joined = dirs.join(per_dir, "id", "full")
+    joined = merge_by_id(dirs, per_dir)
     cols = [
         F.coalesce(F.col("__readme"), F.col("readme")).alias("readme") if c == "readme" else F.col(c)
         for c in dirs.columns

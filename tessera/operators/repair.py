@@ -60,12 +60,12 @@ def _with_file_location(file_col: Column, file_type, location: Column) -> Column
 def set_scene_location(scenes: DataFrame, locations: DataFrame) -> DataFrame:
     """Scenes with ``file.location`` set for every located path, by id = SHA-1(path).
 
-    An unknown id gets a stub scene holding only its id and the location.  One
-    full outer join on id meets the scene catalogue with the located paths.
+    An unknown id gets a stub scene holding only its id and the location.  The
+    located paths meet the scene catalogue in one merge on id.
     """
     file_type = scenes.schema["file"].dataType
     located = locations.select(path_id("path").alias("id"), F.col("location").alias("__loc"))
-    joined = scenes.withColumn("__stored", F.lit(True)).join(located, "id", "full")
+    joined = ch.merge_by_id(scenes, located)
     loc = F.col("__loc")
     new_file = F.when(loc.isNotNull(), _with_file_location(F.col("file"), file_type, loc)).otherwise(F.col("file"))
     return joined.select(*[new_file.alias(c) if c == "file" else F.col(c) for c in scenes.columns])

@@ -110,3 +110,13 @@ def test_apply_twice_equals_once(spark, sf001):
     once = ch.replace_documents(files, batch)
     twice = ch.replace_documents(once, batch)
     assert sorted(map(tuple, flatten_info(once).collect())) == sorted(map(tuple, flatten_info(twice).collect()))
+
+
+def test_merge_by_id_same_rows_either_way(spark):
+    # Made-up table and patch: patched, unpatched and new ids.
+    table_df = spark.createDataFrame([("a", 1), ("b", 2), ("c", None)], "id string, v int")
+    patch = spark.createDataFrame([("b", "x"), ("d", "y"), ("c", None)], "id string, p string")
+    want = sorted([("a", 1, None), ("b", 2, "x"), ("c", None, None), ("d", None, "y")], key=str)
+    for limit in (ch.BROADCAST_ROW_LIMIT, 0):
+        got = ch.merge_by_id(table_df, patch, broadcast_limit=limit).select("id", "v", "p").collect()
+        assert sorted(map(tuple, got), key=str) == want
