@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.functions.paths import is_under, path_id, strip_trailing_slashes
 from tessera.operators.changes import merge_by_id
 from tessera.operators.hierarchy import deepest_owner
+from tessera.session import bounded_broadcast
 
 RECORD_OUTPUT = ["id", "path", "archive_path", "title", "url", "record_type"]
 
@@ -165,7 +166,7 @@ def move_record(dirs: DataFrame, records: DataFrame, url: str, new_path: str, ti
     retag = vacated.join(found.withColumnRenamed("path", "archive_path"), "archive_path").select(
         "id", F.col("title").alias("__t"), F.col("url").alias("__u"), F.col("record_type").alias("__r")
     )
-    joined = tagged.join(retag, "id", "left")
+    joined = tagged.join(bounded_broadcast(retag), "id", "left")
     hit = F.col("__t").isNotNull()
     retagged = joined.select(
         *[
