@@ -142,6 +142,13 @@ def load_documents(spark: SparkSession, json_path: str) -> DataFrame:
     return flatten_info(read_file_documents(spark, json_path))
 
 
+def load_scene_documents(spark: SparkSession, json_path: str) -> DataFrame:
+    """Scene documents from JSON lines read with the declared scene schema."""
+    from tessera.sources.documents import read_scene_documents
+
+    return read_scene_documents(spark, json_path)
+
+
 def scan_catalog(spark: SparkSession, base: str, loc: str = "on_disk") -> DataFrame:
     """Documents whose location is exactly ``loc``, projected to core fields."""
     files = table(spark, base, "file_docs")

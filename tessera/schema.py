@@ -17,6 +17,21 @@ INFO_TYPE = (
 
 FILE_DOC_DDL = f"id string, info {INFO_TYPE}"
 
+GEOMETRY_TYPE = "struct<type:string,coordinates:array<array<array<double>>>>"
+
+SCENE_FILE_TYPE = (
+    "struct<filename:string,path:string,directory:string,size:bigint,data_file:string,"
+    "quicklook_file:string,location:string>"
+)
+
+SCENE_DOC_DDL = (
+    "id string, data_format struct<format:string>, index_entry_creation struct<indexer:string>, "
+    f"file {SCENE_FILE_TYPE}, misc struct<platform:struct<Satellite:string,Mission:string>>, "
+    "parameters array<struct<name:string,value:string>>, "
+    f"spatial struct<geometries:struct<search:{GEOMETRY_TYPE},full_search:{GEOMETRY_TYPE},display:{GEOMETRY_TYPE}>>, "
+    "temporal struct<start_time:timestamp,end_time:timestamp>"
+)
+
 INFO_SCALARS = ["name", "name_auto", "directory", "size", "md5", "location", "type", "format", "spot_name"]
 
 FLAT_FILE_COLUMNS = ["id", *INFO_SCALARS, "phenomena", "start_time", "end_time"]

@@ -12,7 +12,7 @@ from tessera.plans import changes as change_jobs
 from tessera.schema import flatten_info
 from tessera.session import table
 from tessera.sources import text
-from tessera.sources.documents import read_file_documents
+from tessera.sources.documents import read_file_documents, read_scene_documents
 from tessera.sources.tape import read_tape_documents
 from tessera.streaming import deposits
 
@@ -108,6 +108,29 @@ def test_documents_accept_partial_dates(spark):
     assert got["c"]["name"] is None and got["d"]["size"] == 5
 
 
+def test_scene_documents_keep_nesting_and_partial_dates(spark):
+    folder = scratch()
+    # Made-up scene documents: a year-only start, a missing file part, a triangle footprint.
+    ring = [[[0.0, 0.0], [1.0, 0.0], [0.0, 1.0], [0.0, 0.0]]]
+    docs = [
+        {"id": "s1", "file": {"path": "/a/s1.tif", "size": 9}, "misc": {"platform": {"Satellite": "X"}},
+         "parameters": [{"name": "band", "value": "red"}],
+         "spatial": {"geometries": {"display": {"type": "Polygon", "coordinates": ring}}},
+         "temporal": {"start_time": "2025", "end_time": "2025-03-02T01:02:03.000004Z"}},
+        {"id": "s2", "temporal": None},
+    ]
+    with open(os.path.join(folder, "scenes.json"), "w") as fh:
+        fh.write("\n".join(json.dumps(d) for d in docs) + "\n")
+    got = {r["id"]: r for r in read_scene_documents(spark, folder).collect()}
+    s1 = got["s1"]
+    assert s1["file"]["path"] == "/a/s1.tif" and s1["file"]["size"] == 9 and s1["file"]["location"] is None
+    assert s1["misc"]["platform"]["Satellite"] == "X" and s1["parameters"][0]["value"] == "red"
+    assert s1["spatial"]["geometries"]["display"]["coordinates"] == ring
+    assert s1["temporal"]["start_time"] == dt.datetime(2025, 1, 1)
+    assert s1["temporal"]["end_time"] == dt.datetime(2025, 3, 2, 1, 2, 3, 4)
+    assert got["s2"]["file"] is None and got["s2"]["temporal"] is None
+
+
 def test_write_catalog_round_trip(spark, sf001):
     out = os.path.join(scratch(), "catalog")
     back = change_jobs.write_catalog(spark, sf001, target=out)
