@@ -63,8 +63,14 @@ def exists_by_path(paths: DataFrame, scenes: DataFrame) -> DataFrame:
     return marked.select("path", "n_hits", "status")
 
 
-def exists_by_dir_name(paths: DataFrame, files: DataFrame) -> DataFrame:
-    """Existence by (directory, name) split at the last '/'; paths without '/' are skipped."""
+def exists_by_dir_name(
+    paths: DataFrame, catalog: DataFrame, dir_key: str = "info.directory", name_key: str = "info.name"
+) -> DataFrame:
+    """Existence by (directory, name) split at the last '/'; paths without '/' are skipped.
+
+    The catalogue side is keyed on ``dir_key`` and ``name_key``: a file's
+    directory and name, or a scene's directory and data file.
+    """
     distinct = paths.select("path").distinct().where(F.col("path").contains("/"))
     split = distinct.select(
         "path",
@@ -72,8 +78,8 @@ def exists_by_dir_name(paths: DataFrame, files: DataFrame) -> DataFrame:
         F.substring_index("path", "/", -1).alias("name"),
     )
     marked = exists_by_keys(
-        split, [F.col("directory"), F.col("name")], files,
-        [F.col("info.directory"), F.col("info.name")], ["__d", "__n"],
+        split, [F.col("directory"), F.col("name")], catalog,
+        [F.col(dir_key), F.col(name_key)], ["__d", "__n"],
     )
     return marked.select("path", "directory", "name", "n_hits", "status")
 

@@ -44,6 +44,13 @@ def exists_by_dir_name(spark: SparkSession, base: str) -> DataFrame:
     return audit.exists_by_dir_name(inputs.listed_paths(spark, base), inputs.file_docs(spark, base))
 
 
+def exists_by_data_file(spark: SparkSession, base: str) -> DataFrame:
+    """Listed paths marked present, missing or ambiguous by the scenes' directory and data file."""
+    return audit.exists_by_dir_name(
+        inputs.listed_paths(spark, base), inputs.scene_docs(spark, base), "file.directory", "file.data_file"
+    )
+
+
 def exists_by_custom_key(spark: SparkSession, base: str) -> DataFrame:
     """Existence of listed files by (lower-cased directory, name), a key the caller chose."""
     listed = inputs.listed_paths(spark, base).select("path").distinct().where(F.col("path").contains("/"))
