@@ -17,13 +17,40 @@ DISPLAY_TYPE = "spatial.geometries.display.type"
 DEFAULT_ENVELOPE = (-4.75, 53.12, 25.13, 41.11)
 
 
+def bool_filter(
+    df: DataFrame,
+    must: Sequence[Column] = (),
+    should: Sequence[Column] = (),
+    must_not: Sequence[Column] = (),
+    minimum_should_match: int | None = None,
+) -> DataFrame:
+    """Rows meeting a boolean filter: every ``must``, enough ``should``, no ``must_not``.
+
+    A condition that is NULL counts as not met, so a ``must_not`` on a missing
+    field keeps the row.  ``minimum_should_match`` defaults to 1 when only
+    ``should`` conditions are given and to 0 when ``must`` conditions are too.
+    """
+    met = [F.coalesce(c, F.lit(False)) for c in must]
+    wanted = minimum_should_match if minimum_should_match is not None else (1 if should and not must else 0)
+    if should and wanted > 0:
+        hits = sum((F.coalesce(c, F.lit(False)).cast("int") for c in should), F.lit(0))
+        met.append(hits >= F.lit(wanted))
+    met += [~F.coalesce(c, F.lit(False)) for c in must_not]
+    cond = F.lit(True)
+    for c in met:
+        cond = cond & c
+    return df.where(cond)
+
+
 def has_display(scenes: DataFrame) -> DataFrame:
     return scenes.where(F.col(DISPLAY_TYPE).isNotNull())
 
 
-def select_scenes(scenes: DataFrame) -> DataFrame:
-    """Scenes with a display geometry, cut to the search result's field set."""
-    return has_display(scenes).select(
+def select_scenes(
+    scenes: DataFrame, should: Sequence[Column] = (), must_not: Sequence[Column] = ()
+) -> DataFrame:
+    """Scenes with a display geometry (and any further conditions), cut to the search result's field set."""
+    return bool_filter(scenes, [F.col(DISPLAY_TYPE).isNotNull()], should, must_not).select(
         "id",
         F.col("data_format.format").alias("format"),
         F.col("file.filename").alias("filename"),

@@ -164,3 +164,47 @@ def test_path_terms_match_regex(spark, sf001):
                 if word:
                     want.add((r["id"], word))
     assert got == want
+
+
+def test_bool_filter_matches_brute_force(spark):
+    # Made-up rows with NULLs in every condition column.
+    rows = [(1, "a", 5), (2, None, 7), (3, "b", None), (4, "a", None), (5, None, None), (6, "c", 1)]
+    df = spark.createDataFrame(rows, "k int, s string, n int")
+    s_is_a = F.col("s") == "a"
+    n_big = F.col("n") > 4
+    s_is_c = F.col("s") == "c"
+
+    def keys(out):
+        return sorted(r["k"] for r in out.collect())
+
+    def is_a(r):
+        return r[1] == "a"
+
+    def big(r):
+        return r[2] is not None and r[2] > 4
+
+    def is_c(r):
+        return r[1] == "c"
+
+    assert keys(search.bool_filter(df, must=[s_is_a])) == [r[0] for r in rows if is_a(r)]
+    assert keys(search.bool_filter(df, should=[s_is_a, n_big])) == [r[0] for r in rows if is_a(r) or big(r)]
+    assert keys(search.bool_filter(df, should=[s_is_a, n_big], minimum_should_match=2)) == [
+        r[0] for r in rows if is_a(r) and big(r)]
+    # With a must present, should conditions do not filter unless asked to.
+    assert keys(search.bool_filter(df, must=[n_big], should=[s_is_c])) == [r[0] for r in rows if big(r)]
+    assert keys(search.bool_filter(df, must_not=[s_is_a, s_is_c])) == [
+        r[0] for r in rows if not is_a(r) and not is_c(r)]
+    assert keys(search.bool_filter(df)) == [r[0] for r in rows]
+
+
+def test_select_scenes_with_conditions(spark, sf001):
+    scenes = table(spark, sf001, "scene_docs")
+    sat = F.col("misc.platform.Satellite")
+    got = {r["id"] for r in search.select_scenes(scenes, must_not=[sat == "Tern-1A"]).collect()}
+    want = {
+        r["id"] for r in scenes.select("id", "spatial", "misc").collect()
+        if r["spatial"] and r["spatial"]["geometries"] and r["spatial"]["geometries"]["display"]
+        and r["spatial"]["geometries"]["display"]["type"] is not None
+        and not (r["misc"] and r["misc"]["platform"] and r["misc"]["platform"]["Satellite"] == "Tern-1A")
+    }
+    assert got == want and got
