@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tessera.functions.geometry import ring_intersects_box
 from tessera.functions.paths import doc_path
@@ -67,8 +68,16 @@ def select_scenes(
 
 
 def missing_field(scenes: DataFrame, field: str = "misc.platform.Mission") -> DataFrame:
-    """Scenes whose ``field`` is NULL, a NULL parent included; '' counts as present."""
-    return scenes.where(F.col(field).isNull()).select("id", F.col("file.path").alias("path"))
+    """Scenes whose ``field`` is NULL, a NULL parent included; '' counts as present.
+
+    An array field also counts as missing when it is empty or holds only NULLs,
+    as an indexed document with no values has nothing to find.
+    """
+    value = F.col(field)
+    absent = value.isNull()
+    if isinstance(scenes.select(value).schema[0].dataType, ArrayType):
+        absent = absent | (F.size(F.filter(value, lambda v: v.isNotNull())) == 0)
+    return scenes.where(absent).select("id", F.col("file.path").alias("path"))
 
 
 def newest(scenes: DataFrame, k: int = 200) -> DataFrame:

@@ -208,3 +208,18 @@ def test_select_scenes_with_conditions(spark, sf001):
         and not (r["misc"] and r["misc"]["platform"] and r["misc"]["platform"]["Satellite"] == "Tern-1A")
     }
     assert got == want and got
+
+
+def test_missing_array_field_counts_empty(spark):
+    # Made-up scenes: parameters absent, empty, only NULL, and present.
+    rows = [
+        {"id": "a", "parameters": None},
+        {"id": "b", "parameters": []},
+        {"id": "c", "parameters": [None]},
+        {"id": "d", "parameters": [{"name": "band", "value": "red"}]},
+    ]
+    from tessera.schema import SCENE_DOC_DDL
+
+    scenes = spark.createDataFrame(rows, SCENE_DOC_DDL)
+    assert sorted(r["id"] for r in search.missing_field(scenes, "parameters").collect()) == ["a", "b", "c"]
+    assert sorted(r["id"] for r in search.missing_field(scenes).collect()) == ["a", "b", "c", "d"]
