@@ -107,12 +107,16 @@ def facet(scenes: DataFrame, field: str = "misc.platform.Satellite", k: int = 10
     return top.withColumn("rank", F.row_number().over(w)).select(name, "n", "rank")
 
 
+def envelope_hit(west: float, north: float, east: float, south: float) -> Column:
+    """Whether a scene has a display geometry and its search footprint meets the closed rectangle."""
+    ring = F.get(F.col("spatial.geometries.search.coordinates"), 0)
+    meets = F.coalesce(ring_intersects_box(ring, west, south, east, north), F.lit(False))
+    return F.col(DISPLAY_TYPE).isNotNull() & meets
+
+
 def envelope_filter(scenes: DataFrame, west: float, north: float, east: float, south: float) -> DataFrame:
     """Scenes with a display geometry whose search footprint meets the closed rectangle."""
-    ring = F.get(F.col("spatial.geometries.search.coordinates"), 0)
-    return has_display(scenes).where(
-        F.coalesce(ring_intersects_box(ring, west, south, east, north), F.lit(False))
-    )
+    return scenes.where(envelope_hit(west, north, east, south))
 
 
 def scenes_in_envelope(scenes: DataFrame, envelope: Sequence[float] = DEFAULT_ENVELOPE) -> DataFrame:
@@ -123,14 +127,27 @@ def scenes_in_envelope(scenes: DataFrame, envelope: Sequence[float] = DEFAULT_EN
 def scene_search_page(scenes: DataFrame, envelope: Sequence[float] = DEFAULT_ENVELOPE) -> DataFrame:
     """One search request: newest 200 hits, a 10-bucket facet over hits, a 30-bucket one over all."""
     west, north, east, south = envelope
-    hits = envelope_filter(scenes, west, north, east, south)
-    page = newest(hits, 200).select(
+    hit = envelope_hit(west, north, east, south)
+    page = newest(scenes.where(hit), 200).select(
         F.lit("hit").alias("kind"), "rank", "id", F.lit(None).cast("string").alias("satellite"),
         F.lit(None).cast("bigint").alias("n"),
     )
-    fac = facet(hits, k=10).select(F.lit("facet").alias("kind"), "rank", F.lit(None).cast("string").alias("id"), "satellite", "n")
-    every = facet(scenes, k=30).select(F.lit("all").alias("kind"), "rank", F.lit(None).cast("string").alias("id"), "satellite", "n")
-    return page.unionByName(fac).unionByName(every)
+    # Both facets come from one aggregation: all scenes, and those the search hits.
+    sat = F.col("misc.platform.Satellite")
+    counts = scenes.where(sat.isNotNull()).groupBy(sat.alias("satellite")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_all"), F.count_if(hit).cast("bigint").alias("n_hit")
+    )
+
+    def top(n_col: str, k: int, kind: str) -> DataFrame:
+        ranked = counts.where(F.col(n_col) > 0).select("satellite", F.col(n_col).alias("n"))
+        ranked = ranked.orderBy(F.desc("n"), F.asc("satellite")).limit(k)
+        w = Window.orderBy(F.desc("n"), F.asc("satellite"))
+        return ranked.select(
+            F.lit(kind).alias("kind"), F.row_number().over(w).alias("rank"), F.lit(None).cast("string").alias("id"),
+            "satellite", "n",
+        )
+
+    return page.unionByName(top("n_hit", 10, "facet")).unionByName(top("n_all", 30, "all"))
 
 
 def name_terms(files: DataFrame) -> DataFrame:

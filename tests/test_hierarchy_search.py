@@ -1,5 +1,6 @@
 """Link resolution, envelope search, completions and path terms against brute-force Python."""
 
+import pytest
 import regex
 
 from pyspark.sql import functions as F
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 from tessera.operators import hierarchy, search
 from tessera.session import table
 
+from conftest import data_dir
+
 
 def resolve(path, links, limit=40):
     hops = 0
@@ -223,3 +226,47 @@ def test_missing_array_field_counts_empty(spark):
     scenes = spark.createDataFrame(rows, SCENE_DOC_DDL)
     assert sorted(r["id"] for r in search.missing_field(scenes, "parameters").collect()) == ["a", "b", "c"]
     assert sorted(r["id"] for r in search.missing_field(scenes).collect()) == ["a", "b", "c", "d"]
+
+
+def brute_search_page(rows, env):
+    def sat(r):
+        m = r["misc"]
+        return m["platform"]["Satellite"] if m and m["platform"] else None
+
+    def hit(r):
+        sp = r["spatial"]
+        if not sp or not sp["geometries"] or not sp["geometries"]["display"]:
+            return False
+        if sp["geometries"]["display"]["type"] is None:
+            return False
+        srch = sp["geometries"]["search"]
+        coords = srch["coordinates"] if srch is not None else None
+        return intersects([tuple(p) for p in coords[0]] if coords else [], *env)
+
+    def start(r):
+        return r["temporal"]["start_time"] if r["temporal"] else None
+
+    hits = [r for r in rows if hit(r)]
+    dated = sorted((r for r in hits if start(r) is not None), key=lambda r: r["id"])
+    dated.sort(key=start, reverse=True)
+    ordered = dated + sorted((r for r in hits if start(r) is None), key=lambda r: r["id"])
+    out = [("hit", i + 1, r["id"], None, None) for i, r in enumerate(ordered[:200])]
+
+    def top(group, k, kind):
+        counts = {}
+        for r in group:
+            if sat(r) is not None:
+                counts[sat(r)] = counts.get(sat(r), 0) + 1
+        best = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:k]
+        return [(kind, i + 1, None, s, n) for i, (s, n) in enumerate(best)]
+
+    return sorted(out + top(hits, 10, "facet") + top(rows, 30, "all"), key=str)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_scene_search_page_matches_brute_force(spark, folder):
+    scenes = table(spark, data_dir(folder), "scene_docs")
+    rows = scenes.select("id", "misc", "spatial", "temporal").collect()
+    for env in [search.DEFAULT_ENVELOPE, (-180.0, 90.0, 180.0, -90.0)]:
+        got = sorted((tuple(r) for r in search.scene_search_page(scenes, env).collect()), key=str)
+        assert got == brute_search_page(rows, env), env
