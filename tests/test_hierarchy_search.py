@@ -270,3 +270,34 @@ def test_scene_search_page_matches_brute_force(spark, folder):
     for env in [search.DEFAULT_ENVELOPE, (-180.0, 90.0, 180.0, -90.0)]:
         got = sorted((tuple(r) for r in search.scene_search_page(scenes, env).collect()), key=str)
         assert got == brute_search_page(rows, env), env
+
+
+def archive_path_of(storage, spots):
+    if storage is None or "/archive/" not in storage:
+        return None
+    rest = storage.split("/archive/", 1)[1]
+    spot, _, suffix = rest.partition("/")
+    root = spots.get(spot)
+    if root is None:
+        return None
+    return f"{root}/{suffix}" if suffix else root
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_flag_canonical_paths_matches_walk(spark, folder):
+    from tessera.plans import audit as audit_jobs
+    from tessera.plans import inputs
+
+    base = data_dir(folder)
+    links = {r["link_path"]: r["target"] for r in table(spark, base, "link_map").collect()}
+    spots = {r["spot"]: r["root"] for r in inputs.spot_map(spark, base).collect()}
+    got = {r["path"]: (r["archive_path"], r["canonical"]) for r in audit_jobs.flag_canonical_paths(spark, base).collect()}
+    paths = {r["path"] for r in table(spark, base, "dir_docs").select("path").collect() if r["path"] is not None}
+    assert set(got) == paths
+    flags = set()
+    for p in paths:
+        storage, _, unresolved = resolve(p, links)
+        archive = None if unresolved else archive_path_of(storage, spots)
+        assert got[p] == (archive, archive == p), p
+        flags.add(archive == p)
+    assert flags == {True, False}
