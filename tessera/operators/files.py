@@ -97,7 +97,8 @@ def scan_file_tree(roots: DataFrame, root_col: str = "root", max_depth: int = 64
     One job per directory level: the frontier of directories is listed in parallel
     and the subdirectories found become the next frontier.  A directory whose real
     path was already listed for the same root is not entered again, so link
-    cycles end.  Each level is checkpointed to keep plans short.
+    cycles end; one reached by several paths at once is entered by the smallest.
+    Each level is checkpointed to keep plans short.
     """
     frontier = roots.select(F.col(root_col).alias("root")).distinct().select(
         "root", F.col("root").alias("path"), F.col("root").alias("real")
@@ -112,7 +113,8 @@ def scan_file_tree(roots: DataFrame, root_col: str = "root", max_depth: int = 64
         files = listed.where(~F.col("is_dir")).select("root", "path", "size")
         found = files if found is None else found.unionByName(files)
         dirs = listed.where(F.col("is_dir")).select("root", "path", "real")
-        fresh = dirs.join(seen, ["root", "real"], "left_anti").dropDuplicates(["root", "real"])
+        # One path per real directory: the smallest, so reruns list the same paths.
+        fresh = dirs.join(seen, ["root", "real"], "left_anti").groupBy("root", "real").agg(F.min("path").alias("path"))
         fresh = fresh.checkpoint(eager=True)
         seen = seen.unionByName(fresh.select("root", "real")).checkpoint(eager=True)
         frontier = fresh.select("root", "path")
