@@ -1,21 +1,27 @@
 WITH incoming AS (
-    SELECT path AS k, max(size) AS size FROM tape_files WHERE path IS NOT NULL GROUP BY path
+    SELECT path, max(size) AS size FROM tape_files WHERE path IS NOT NULL GROUP BY path
 ), docs AS (
-    SELECT id, info.directory || '/' || info.name AS path FROM file_docs
-), matched AS (
-    SELECT d.id, i.size FROM docs d JOIN incoming i ON d.path = i.k
+    SELECT id, info, info.directory || '/' || info.name AS path FROM file_docs
+), by_path AS (
+    SELECT d.id, i.size FROM docs d JOIN incoming i ON d.path = i.path
 ), fresh AS (
-    SELECT sha1(k) AS id, regexp_extract(k, '[^/]*$', 0) AS name, regexp_extract(k, '^(.*)/', 1) AS directory, size
-    FROM incoming WHERE k NOT IN (SELECT path FROM docs WHERE path IS NOT NULL)
+    SELECT sha1(i.path) AS id, regexp_extract(i.path, '[^/]*$', 0) AS name,
+           regexp_extract(i.path, '^(.*)/', 1) AS directory, i.size
+    FROM incoming i WHERE NOT EXISTS (SELECT 1 FROM docs d WHERE d.path = i.path)
 ), joined AS (
-    SELECT coalesce(f.id, n.id) AS rid, f.info, m.size AS msize, n.name AS nname, n.directory AS ndir, n.size AS nsize
-    FROM file_docs f LEFT JOIN matched m ON f.id = m.id FULL JOIN fresh n ON f.id = n.id
+    SELECT coalesce(d.id, f.id) AS rid, d.info, p.id IS NOT NULL AS hit, p.size AS key_size,
+           f.id IS NOT NULL AS is_new, f.name AS new_name, f.directory AS new_directory, f.size AS new_size
+    FROM docs d
+    LEFT JOIN by_path p ON p.id = d.id
+    FULL JOIN fresh f ON f.id = d.id
 )
 SELECT rid AS id,
-       coalesce(nname, info.name) AS name,
+       CASE WHEN is_new THEN coalesce(new_name, info.name) ELSE info.name END AS name,
        info.name_auto AS name_auto,
-       coalesce(ndir, info.directory) AS directory,
-       coalesce(msize, nsize, info.size) AS size,
+       CASE WHEN is_new THEN coalesce(new_directory, info.directory) ELSE info.directory END AS directory,
+       CASE WHEN hit THEN coalesce(key_size, info.size)
+            WHEN is_new THEN coalesce(new_size, info.size)
+            ELSE info.size END AS size,
        info.md5 AS md5,
        info.location AS location,
        info.type AS type,

@@ -1,6 +1,7 @@
 """Change batches: the one-aggregation fold equals applying changes one by one in seq order."""
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import functions as F
 
@@ -120,3 +121,42 @@ def test_merge_by_id_same_rows_either_way(spark):
     for limit in (ch.BROADCAST_ROW_LIMIT, 0):
         got = ch.merge_by_id(table_df, patch, broadcast_limit=limit).select("id", "v", "p").collect()
         assert sorted(map(tuple, got), key=str) == want
+
+
+def test_upsert_with_preprocess_only_adds_formats(spark, sf001):
+    import re
+
+    from tessera.functions.paths import FORMAT_RULES
+    from tessera.plans import changes as change_jobs
+
+    def rule_format(path):
+        for pattern, name in FORMAT_RULES:
+            if re.search(pattern, path):
+                return name
+        return None
+
+    plain = {r["id"]: r.asDict() for r in change_jobs.upsert_by_key(spark, sf001).collect()}
+    pre = {r["id"]: r.asDict() for r in change_jobs.upsert_with_preprocess(spark, sf001).collect()}
+    assert set(plain) == set(pre)
+    keys = {}
+    for r in table(spark, sf001, "tape_files").where(F.col("path").isNotNull()).select("path").distinct().collect():
+        keys[r["path"]] = True
+    by_path = {}
+    for r in table(spark, sf001, "file_docs").collect():
+        info = r["info"]
+        if info and info["directory"] is not None and info["name"] is not None:
+            by_path.setdefault(f"{info['directory']}/{info['name']}", []).append(r["id"])
+    patched = {}
+    for path in keys:
+        for key_id in by_path.get(path, [hashlib.sha1(path.encode("utf-8")).hexdigest()]):
+            patched[key_id] = path
+    formats = set()
+    for key_id, row in pre.items():
+        other = dict(plain[key_id])
+        # A path no rule matches supplies no format, so the stored one stays.
+        want_format = (rule_format(patched[key_id]) if key_id in patched else None) or other["format"]
+        formats.add(want_format)
+        assert row.pop("format") == want_format, key_id
+        other.pop("format")
+        assert row == other, key_id
+    assert len(formats - {None}) >= 2
