@@ -160,3 +160,14 @@ def test_upsert_with_preprocess_only_adds_formats(spark, sf001):
         other.pop("format")
         assert row == other, key_id
     assert len(formats - {None}) >= 2
+
+
+def test_single_kind_batches(spark, sf001):
+    files = table(spark, sf001, "file_docs")
+    batch = table(spark, sf001, "doc_changes")
+    docs = {r["id"]: (r["info"].asDict(recursive=True) if r["info"] else None) for r in files.collect()}
+    for op, job in (("index", ch.replace_documents), ("update", ch.upsert_documents), ("delete", ch.delete_documents)):
+        only = batch.where(F.col("op") == op)
+        state, _ = apply_sequentially(docs, as_dicts(only.collect(), "doc"))
+        got = sorted(tuple(norm(v) for v in r) for r in flatten_info(job(files, batch)).collect())
+        assert got == sorted(flat(k, v) for k, v in state.items()), op
