@@ -12,7 +12,7 @@ from tessera.operators import files as live
 from tessera.operators import repair
 from tessera.plans import inputs
 from tessera.schema import flatten_info
-from tessera.session import work_path
+from tessera.session import bounded_broadcast, work_path
 
 
 def classify_tape_stage(spark: SparkSession, base: str) -> DataFrame:
@@ -122,7 +122,7 @@ def sync_checksums_resumable(spark: SparkSession, base: str, out_dir: str, waves
         spots = pending.where(F.pmod(F.xxhash64("spot"), F.lit(waves)) == wave).select("spot")
         if spots.isEmpty():
             continue
-        patch = mismatches.join(spots, "spot", "left_semi").select("spot", "id", "path", "old_md5", "new_md5")
+        patch = mismatches.join(bounded_broadcast(spots), "spot", "left_semi").select("spot", "id", "path", "old_md5", "new_md5")
         sinks.write_table(patch, f"{out_dir}/patches/{uuid.uuid4().hex}")
         sinks.write_lines(spots, "spot", f"{out_dir}/done/{uuid.uuid4().hex}")
     try:

@@ -89,7 +89,9 @@ def read_manifests(lines: DataFrame, spot_map: DataFrame) -> Parsed:
     path is the spot's root plus relpath; spots missing from the map give no rows.
     Within a log the latest line of a repeated path wins.
     """
-    newest = newest_logs(lines)
+    # One newest log per spot: broadcast behind a bounded count, so a spot
+    # holding most of the lines is never gathered into one join task.
+    newest = bounded_broadcast(newest_logs(lines))
     current = lines.join(newest, ["spot", "log_name"], "left_semi")
     body = current.where(~F.col("line").startswith("#"))
     fields = body.withColumn("fields", F.split(F.trim(F.col("line")), r"\|"))
