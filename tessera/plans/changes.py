@@ -100,8 +100,8 @@ def write_catalog(spark: SparkSession, base: str, target: str | None = None) ->
 JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "ignoreNullFields": "false"}
 
 
-def change_feed(changes: DataFrame, index_name: str) -> DataFrame:
-    """Bulk action lines (seq, line_no, line) for index, update and delete changes in seq order."""
+def action_lines(changes: DataFrame, index_name: str) -> DataFrame:
+    """(seq, lines): per index, update or delete change, its header line and body line if any."""
     header = F.to_json(
         F.create_map(F.col("op"), F.struct(F.lit(index_name).alias("_index"), F.col("id").alias("_id")))
     )
@@ -113,26 +113,27 @@ def change_feed(changes: DataFrame, index_name: str) -> DataFrame:
     )
     body = F.when(F.col("op") == "index", index_body).when(F.col("op") == "update", update_body)
     known = changes.where(F.col("op").isin("index", "update", "delete"))
-    lines = known.select(
-        "seq",
-        F.filter(F.array(header, body), lambda x: x.isNotNull()).alias("lines"),
-    )
-    return lines.select("seq", F.posexplode("lines").alias("pos", "line")).select(
+    return known.select("seq", F.filter(F.array(header, body), lambda x: x.isNotNull()).alias("lines"))
+
+
+def change_feed(changes: DataFrame, index_name: str) -> DataFrame:
+    """Bulk action lines (seq, line_no, line) for index, update and delete changes in seq order."""
+    return action_lines(changes, index_name).select("seq", F.posexplode("lines").alias("pos", "line")).select(
         "seq", (F.col("pos") + 1).cast("int").alias("line_no"), "line"
     )
 
 
 def export_change_feed(spark: SparkSession, base: str, index_name: str = "files",
                        out_dir: str | None = None, actions_per_file: int = 800) -> DataFrame:
-    """Render the batch as bulk JSON lines, written as text files of at most 800 actions each."""
-    feed = change_feed(inputs.doc_changes(spark, base), index_name)
-    actions = feed.groupBy("seq").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda s: s["line"]),
-                     "\n").alias("action")
-    )
+    """Render the batch as bulk JSON lines, written as text files of at most 800 actions each.
+
+    Each action's lines are joined per row (no grouping); one sort by seq orders the files.
+    """
+    changes = inputs.doc_changes(spark, base)
+    actions = action_lines(changes, index_name).select("seq", F.array_join("lines", "\n").alias("action"))
     target = out_dir or work_path(spark, "change-feed")
     sinks.write_lines(actions.orderBy("seq"), "action", target, max_records_per_file=actions_per_file)
-    return feed
+    return change_feed(changes, index_name)
 
 
 def load_documents(spark: SparkSession, json_path: str) -> DataFrame:
