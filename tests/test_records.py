@@ -67,3 +67,47 @@ def test_move_record_matches_row_by_row(spark, folder):
         row = rows.setdefault(key, [key, anc, None, None, None, None])
         row[3], row[4], row[5] = found
     assert got == {k: tuple(v) for k, v in rows.items()}
+
+
+DIR_DDL = ("id string, path string, archive_path string, dir string, depth int, link boolean, type string, "
+           "title string, url string, record_type string, readme string")
+
+
+def made_up_dirs(spark):
+    # Made-up directory rows and records: a dataset with three directories, a look-alike sibling.
+    paths = ["/d", "/d/set", "/d/set/a", "/d/set/a/b", "/d/setx", "/e"]
+    rows = [(hashlib.sha1(p.encode()).hexdigest(), p, p, p.rsplit("/", 1)[-1], p.count("/"), False, "dir",
+             "Old" if p.startswith("/d/set/") or p == "/d/set" else None,
+             "u1" if p.startswith("/d/set/") or p == "/d/set" else None,
+             "dataset" if p.startswith("/d/set/") or p == "/d/set" else None, None) for p in paths]
+    dirs = spark.createDataFrame(rows, DIR_DDL)
+    recs = spark.createDataFrame(
+        [("/d/", "Collection \"D\"", "u0", "Collection"), ("/d/set", "Set", "u1", "DATASET"), ("/e", "", "u2", "x")],
+        "path string, title string, url string, record_type string",
+    )
+    return dirs, recs
+
+
+def test_record_scenarios(spark):
+    from tessera.operators import records
+
+    dirs, recs = made_up_dirs(spark)
+
+    retitled = {r["path"]: r["title"] for r in records.retitle_record(dirs, "u1", "New").collect()}
+    assert retitled["/d/set/a"] == "New" and retitled["/d/setx"] is None
+
+    remaining = {r["url"] for r in records.delete_by_record(dirs, "u1").collect()}
+    assert "u1" not in remaining and None in remaining
+
+    tagged = {r["path"]: (r["title"], r["url"], r["record_type"])
+              for r in records.tag_dataset(dirs, recs, "u9", "/d/setx/", "Nine").collect()}
+    assert tagged["/d/setx"] == ("Nine", "u9", "dataset")
+    assert tagged["/d/set/a"] == ("Old", "u1", "dataset")
+    assert tagged["/d"] == ('Collection "D"', "u0", "collection")
+
+    found = {r["path"]: r["title"] for r in records.lookup_records(dirs, recs).collect()}
+    assert found["/d/set/a/b"] == "Set" and found["/d/setx"] == 'Collection "D"' and "/e" not in found
+
+    moved = {r["path"]: (r["title"], r["url"]) for r in records.move_record(dirs, recs, "u1", "/d/set/a", "Moved").collect()}
+    assert moved["/d/set/a/b"] == ("Moved", "u1") and moved["/d/set/a"] == ("Moved", "u1")
+    assert moved["/d/set"] == ("Set", "u1")
