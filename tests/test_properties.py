@@ -3,6 +3,7 @@
 import hashlib
 import posixpath
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -102,3 +103,46 @@ def test_only_file_reading_runs_python(spark, sf001):
     assert "MapInPandas" in hashed or "PythonMapInArrow" in hashed or "MapInArrow" in hashed
     audit_plan = plan_text(audit_jobs.coverage_summary(spark, sf001).select(F.col("spot")))
     assert "Python" not in audit_plan and "Pandas" not in audit_plan
+
+
+def test_percentages_round_half_up(spark):
+    from tessera.functions.paths import pct
+
+    cases = [(1, 32, 3.13), (0, 0, None), (1, 3, 33.33), (2, 3, 66.67), (5, 8, 62.5), (0, 7, 0.0), (7, 7, 100.0)]
+    df = spark.createDataFrame([(n, d) for n, d, _ in cases], "n bigint, d bigint")
+    got = [r["p"] for r in df.select(pct("n", "d", 0.0).alias("p")).collect()]
+    assert got == [want if want is not None else 0.0 for _, _, want in cases]
+    empty = df.where("d = 0").select(pct("n", "d", 100.0).alias("p")).first()["p"]
+    assert empty == 100.0
+
+
+def test_format_rules_first_match_and_case(spark):
+    from tessera.functions.paths import file_format
+
+    # Made-up file paths covering every rule, case, and a name matching two rules.
+    cases = {
+        "/a/x.nc": "NetCDF", "/a/x.NC": None, "/a/x.na": "NASA Ames", "/a/x.pp": "PP", "/a/x.grb": "GRIB",
+        "/a/x.GRIB": "GRIB", "/a/x.Grib": None, "/a/x.manifest": "Manifest",
+        "/a/metadata_tags.json.bak": "Metadata tags json", "/a/x.kml": "KMZ", "/a/x.kmz": "KMZ",
+        "/a/x.hdf": "hdf2", "/a/metadata_tags.json.nc": "NetCDF", "/a/x.nc.gz": None, "/a/noext": None,
+    }
+    df = spark.createDataFrame([(p,) for p in cases], "path string")
+    got = {r["path"]: r["f"] for r in df.select("path", file_format("path").alias("f")).collect()}
+    assert got == cases
+
+
+def test_nth_log_per_stream_rules(spark):
+    from tessera.operators import logs
+
+    # Made-up log names of two streams whose names share a prefix, in two directories.
+    names = [("d1", f"x1.2025-01-0{i}") for i in range(1, 4)] + [("d1", "x10.2025-01-01"), ("d2", "x1.2025-02-01")]
+    df = spark.createDataFrame(names, "dir string, log_name string")
+
+    def pick(rank):
+        return sorted(tuple(r) for r in logs.nth_log_per_stream(df, rank).collect())
+
+    assert pick(1) == [("d1", "x1", "x1.2025-01-01"), ("d1", "x10", "x10.2025-01-01"), ("d2", "x1", "x1.2025-02-01")]
+    assert pick(-2) == [("d1", "x1", "x1.2025-01-02"), ("d1", "x10", "x10.2025-01-01"), ("d2", "x1", "x1.2025-02-01")]
+    assert pick(9) == [("d1", "x1", "x1.2025-01-03"), ("d1", "x10", "x10.2025-01-01"), ("d2", "x1", "x1.2025-02-01")]
+    with pytest.raises(ValueError):
+        logs.nth_log_per_stream(df, 0)
