@@ -102,7 +102,8 @@ def _done_spots(spark: SparkSession, done_dir: str) -> DataFrame:
         return spark.createDataFrame([], "spot string")
 
 
-def sync_checksums_resumable(spark: SparkSession, base: str, out_dir: str, waves: int = 1) -> DataFrame:
+def sync_checksums_resumable(spark: SparkSession, base: str, out_dir: str, waves: int = 1,
+                             write_rejects: bool = False) -> DataFrame:
     """Checksum repair that restarts where it stopped.
 
     Pending spots are split into ``waves`` by hash.  Each wave writes the md5
@@ -110,10 +111,13 @@ def sync_checksums_resumable(spark: SparkSession, base: str, out_dir: str, waves
     that write commits are the wave's spots appended to ``<out_dir>/done``.  A
     rerun on the same ``out_dir`` skips done spots.  Finally every patch is
     applied once and the new catalogue is written beside them and read back.
+    Unparseable manifest lines cost a second pass over the manifests, so they
+    are written only when ``write_rejects`` asks (``manifest_rejects`` lists them).
     """
     files = inputs.file_docs(spark, base)
     parsed = inputs.manifests(spark, base)
-    sinks.write_table(parsed.rejects, f"{out_dir}/rejects-{uuid.uuid4().hex[:8]}")
+    if write_rejects:
+        sinks.write_table(parsed.rejects, f"{out_dir}/rejects-{uuid.uuid4().hex[:8]}")
     entries = repair.manifest_by_path(parsed.rows, inputs.spot_map(spark, base))
     with_path = files.select("id", "info").withColumn("path", F.concat("info.directory", F.lit("/"), "info.name"))
     mismatches = repair.checksum_mismatches(with_path, entries).join(entries.select("path", "spot"), "path")
