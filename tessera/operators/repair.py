@@ -167,12 +167,17 @@ def lookup_checksums(files_with_path: DataFrame, entries: DataFrame) -> DataFram
     return joined.select("id", "path", F.coalesce(F.col("m"), F.lit("")).alias("manifest_md5"))
 
 
-def checksum_mismatches(files_with_path: DataFrame, entries: DataFrame) -> DataFrame:
-    """(id, path, old_md5, new_md5) where the stored md5 is not the manifest's string."""
+def checksum_mismatches(files_with_path: DataFrame, entries: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(id, path, old_md5, new_md5, *keep) where the stored md5 is not the manifest's string.
+
+    ``keep`` names further manifest-entry columns (such as ``spot``) to carry along.
+    """
     joined = files_with_path.select("id", "path", F.col("info.md5").alias("old_md5")).join(
-        entries.select("path", F.col("md5").alias("new_md5")), "path"
+        entries.select("path", F.col("md5").alias("new_md5"), *keep), "path"
+    )
+    return joined.where(~F.col("old_md5").eqNullSafe(F.col("new_md5"))).select(
+        "id", "path", "old_md5", "new_md5", *keep
     )
-    return joined.where(~F.col("old_md5").eqNullSafe(F.col("new_md5"))).select("id", "path", "old_md5", "new_md5")
 
 
 def sync_checksums(files: DataFrame, mismatches: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def sync_checksums_resumable(spark: SparkSession, base: str, out_dir: str, waves
         sinks.write_table(parsed.rejects, f"{out_dir}/rejects-{uuid.uuid4().hex[:8]}")
     entries = repair.manifest_by_path(parsed.rows, inputs.spot_map(spark, base))
     with_path = files.select("id", "info").withColumn("path", F.concat("info.directory", F.lit("/"), "info.name"))
-    mismatches = repair.checksum_mismatches(with_path, entries).join(entries.select("path", "spot"), "path")
+    mismatches = repair.checksum_mismatches(with_path, entries, keep=("spot",))
     pending = repair.pending_spots(inputs.spot_map(spark, base), _done_spots(spark, f"{out_dir}/done"))
     for wave in range(waves):
         spots = pending.where(F.pmod(F.xxhash64("spot"), F.lit(waves)) == wave).select("spot")
