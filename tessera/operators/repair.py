@@ -28,8 +28,11 @@ def set_location(files: DataFrame, locations: DataFrame) -> DataFrame:
     return ch.apply_changes(files, batch)
 
 
-def location_status(files: DataFrame, locations: DataFrame) -> DataFrame:
-    """(path, id, status, old_location, new_location): unknown, changed or same per located path."""
+def location_status(files: DataFrame, locations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(path, id, status, old_location, new_location, *keep): unknown, changed or same per located path.
+
+    ``keep`` names further columns of ``locations`` to carry along.
+    """
     located = locations.withColumn("id", path_id("path"))
     stored = files.select("id", F.col("info.location").alias("old_location"), F.lit(True).alias("__known"))
     joined = located.join(stored, "id", "left")
@@ -38,7 +41,9 @@ def location_status(files: DataFrame, locations: DataFrame) -> DataFrame:
         .when(~F.col("old_location").eqNullSafe(F.col("location")), F.lit("changed"))
         .otherwise(F.lit("same"))
     )
-    return joined.select("path", "id", status.alias("status"), "old_location", F.col("location").alias("new_location"))
+    return joined.select(
+        "path", "id", status.alias("status"), "old_location", F.col("location").alias("new_location"), *keep
+    )
 
 
 def sync_location(files: DataFrame, status: DataFrame) -> DataFrame:
@@ -135,9 +140,7 @@ def build_level1_documents(tape: DataFrame, files: DataFrame, spot_map: DataFram
 
 def tape_status(files: DataFrame, tape: DataFrame) -> DataFrame:
     """(path, id, status, old_location, new_location, tape_size) per located tape path, one join."""
-    summary = tape_summary(tape)
-    status = location_status(files, summary.select("path", "location"))
-    return status.join(summary.select("path", "tape_size"), "path")
+    return location_status(files, tape_summary(tape), keep=("tape_size",))
 
 
 def sync_tape_inventory(files: DataFrame, status: DataFrame, spot_map: DataFrame) -> tuple[DataFrame, DataFrame]:
