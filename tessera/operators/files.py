@@ -57,10 +57,17 @@ def _hasher(chunk: int):
     return hash_batches
 
 
-def compute_checksums(paths: DataFrame, path_col: str = "path") -> DataFrame:
+# Files hashed per task.  Hashing cost follows bytes on disk, not the size of
+# the path strings that adaptive execution would size partitions by, so the
+# worklist is spread round-robin into tasks of this many files.
+FILES_PER_TASK = 2000
+
+
+def compute_checksums(paths: DataFrame, path_col: str = "path", files_per_task: int = FILES_PER_TASK) -> DataFrame:
     """(path, md5, error) for each distinct path; md5 '' when the file is absent or unreadable."""
     distinct = paths.select(F.col(path_col).alias("path")).distinct()
-    return distinct.mapInPandas(_hasher(CHUNK), HASH_SCHEMA)
+    tasks = max(1, -(-distinct.count() // files_per_task))
+    return distinct.repartition(tasks).mapInPandas(_hasher(CHUNK), HASH_SCHEMA)
 
 
 def _lister():

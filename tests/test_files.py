@@ -68,3 +68,12 @@ def test_store_checksums_keeps_failed(spark):
     )
     got = {r["id"]: r["info"]["md5"] for r in repair.store_checksums(files, hashes).collect()}
     assert got == {"a": "abc", "b": "", "c": "old"}
+
+
+def test_hashing_is_spread_over_tasks(spark):
+    root, contents = build_tree()
+    paths = [os.path.join(root, rel) for rel in contents] + [os.path.join(root, f"absent{i}") for i in range(20)]
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    hashed = live.compute_checksums(df, files_per_task=3)
+    assert hashed.rdd.getNumPartitions() == 8
+    assert hashed.count() == len(paths)
