@@ -98,11 +98,17 @@ def _lister():
     return list_batches
 
 
-def scan_file_tree(roots: DataFrame, root_col: str = "root", max_depth: int = 64) -> DataFrame:
+# Directories listed per task in one level of the walk.
+DIRS_PER_TASK = 200
+
+
+def scan_file_tree(roots: DataFrame, root_col: str = "root", max_depth: int = 64,
+                   dirs_per_task: int = DIRS_PER_TASK) -> DataFrame:
     """(root, path, size) of every regular file below each root, following links.
 
-    One job per directory level: the frontier of directories is listed in parallel
-    and the subdirectories found become the next frontier.  A directory whose real
+    One job per directory level: the frontier of directories is spread
+    round-robin into tasks of ``dirs_per_task`` directories and listed in
+    parallel, and the subdirectories found become the next frontier.  A directory whose real
     path was already listed for the same root is not entered again, so link
     cycles end; one reached by several paths at once is entered by the smallest.
     Each level is checkpointed to keep plans short.
@@ -114,9 +120,11 @@ def scan_file_tree(roots: DataFrame, root_col: str = "root", max_depth: int = 64
     frontier = frontier.select("root", "path").checkpoint(eager=True)
     found = None
     for _ in range(max_depth):
-        if frontier.isEmpty():
+        n_dirs = frontier.count()
+        if n_dirs == 0:
             break
-        listed = frontier.mapInPandas(_lister(), ENTRY_SCHEMA).checkpoint(eager=True)
+        tasks = max(1, -(-n_dirs // dirs_per_task))
+        listed = frontier.repartition(tasks).mapInPandas(_lister(), ENTRY_SCHEMA).checkpoint(eager=True)
         files = listed.where(~F.col("is_dir")).select("root", "path", "size")
         found = files if found is None else found.unionByName(files)
         dirs = listed.where(F.col("is_dir")).select("root", "path", "real")
