@@ -108,10 +108,11 @@ def scan_file_tree(roots: DataFrame, root_col: str = "root", max_depth: int = 64
 
     One job per directory level: the frontier of directories is spread
     round-robin into tasks of ``dirs_per_task`` directories and listed in
-    parallel, and the subdirectories found become the next frontier.  A directory whose real
-    path was already listed for the same root is not entered again, so link
-    cycles end; one reached by several paths at once is entered by the smallest.
-    Each level is checkpointed to keep plans short.
+    parallel, and the subdirectories found become the next frontier.  A
+    directory whose real path was already listed for the same root is not
+    entered again, so link cycles end; one reached by several paths at once is
+    entered by the smallest.  Each level is checkpointed to keep plans short,
+    and the visited set is the union of those checkpoints, never rewritten.
     """
     frontier = roots.select(F.col(root_col).alias("root")).distinct().select(
         "root", F.col("root").alias("path"), F.col("root").alias("real")
@@ -131,7 +132,8 @@ def scan_file_tree(roots: DataFrame, root_col: str = "root", max_depth: int = 64
         # One path per real directory: the smallest, so reruns list the same paths.
         fresh = dirs.join(seen, ["root", "real"], "left_anti").groupBy("root", "real").agg(F.min("path").alias("path"))
         fresh = fresh.checkpoint(eager=True)
-        seen = seen.unionByName(fresh.select("root", "real")).checkpoint(eager=True)
+        # Each level's directories are already checkpointed; the union only reads them.
+        seen = seen.unionByName(fresh.select("root", "real"))
         frontier = fresh.select("root", "path")
     if found is None:
         return roots.sparkSession.createDataFrame([], "root string, path string, size bigint")
