@@ -173,7 +173,7 @@ def change_outcomes(files: DataFrame, changes: DataFrame, bucket_width: int = SE
         F.max_by("__eff", F.when(F.col("__eff").isNotNull(), F.col("seq"))).alias("__last")
     )
     ids = summaries.select("id").distinct()
-    known = files.select("id").join(ids, "id", "left_semi").withColumn("__known", F.lit(True))
+    known = files.select("id").join(bounded_broadcast(ids), "id", "left_semi").withColumn("__known", F.lit(True))
     outer = Window.partitionBy("id").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = summaries.join(known, "id", "left").select(
         "id", "__bucket",
