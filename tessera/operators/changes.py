@@ -118,34 +118,15 @@ def apply_changes(
     folded batch is broadcast only when it has at most ``broadcast_limit`` ids.
     """
     folded = fold_changes(changes, doc).withColumn("__touched", F.lit(True))
-    cat = files.select("id", "info")
-    if not provably_small(folded, broadcast_limit):
-        # A large batch: one full outer shuffle join on id meets every stored
-        # document with its folded changes, and absent ids come out as inserts.
-        joined = cat.withColumn("__stored", F.lit(True)).join(folded, "id", "full")
-        stored = F.coalesce(F.col("__stored"), F.lit(False))
-        present, info = _new_info(stored, F.col("info"))
-        touched = F.coalesce(F.col("__touched"), F.lit(False))
-        return joined.select(
-            "id",
-            F.when(touched, info).otherwise(F.col("info")).alias("info"),
-            F.when(touched, present).otherwise(F.lit(True)).alias("__present"),
-        ).where("__present").drop("__present")
-    # A small batch is broadcast, so the catalogue is read in place and never shuffled.
-    small = F.broadcast(folded)
-    joined = cat.join(small, "id", "left")
-    present, info = _new_info(F.lit(True), F.col("info"))
+    cat = files.select("id", "info", F.lit(True).alias("__stored"))
+    joined = merge_by_id(cat, folded, broadcast_limit)
+    present, info = _new_info(F.coalesce(F.col("__stored"), F.lit(False)), F.col("info"))
     touched = F.coalesce(F.col("__touched"), F.lit(False))
-    existing = joined.select(
+    return joined.select(
         "id",
         F.when(touched, info).otherwise(F.col("info")).alias("info"),
         F.when(touched, present).otherwise(F.lit(True)).alias("__present"),
-    )
-    known = files.select("id").join(small.select("id"), "id", "left_semi")
-    fresh_rows = folded.join(known, "id", "left_anti")
-    p2, i2 = _new_info(F.lit(False), F.lit(None).cast(files.schema["info"].dataType))
-    fresh = fresh_rows.select("id", i2.alias("info"), p2.alias("__present"))
-    return existing.unionByName(fresh).where("__present").drop("__present")
+    ).where("__present").drop("__present")
 
 
 # Changes of one id are ordered within seq ranges of this width, so no window
