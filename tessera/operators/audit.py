@@ -136,14 +136,18 @@ def mark_listed(paths: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def report_rows_from_marked(marked: DataFrame) -> DataFrame:
-    """Per listed spot: a summary line then its distinct missing paths, as (spot, kind, text)."""
+def spot_counts(marked: DataFrame) -> DataFrame:
+    """Per listed spot: distinct listed paths (total) and how many of them are catalogued (indexed)."""
     distinct = marked.select("spot", "path", "n_hits").distinct()
-    counts = distinct.groupBy("spot").agg(
-        F.count(F.lit(1)).alias("total"), F.count_if(F.col("n_hits") > 0).alias("indexed")
+    return distinct.groupBy("spot").agg(
+        F.count(F.lit(1)).cast("bigint").alias("total"), F.count_if(F.col("n_hits") > 0).cast("bigint").alias("indexed")
     )
+
+
+def summary_lines(counts: DataFrame) -> DataFrame:
+    """(spot, 'summary', text): the report's summary line per spot from its counts."""
     missing = F.col("total") - F.col("indexed")
-    summary = counts.select(
+    return counts.select(
         "spot", F.lit("summary").alias("kind"),
         F.format_string(
             "Summary: Total Files in Spot: %d Total Indexed: %d Total Missing: %d Percentage Missing: %s%% ",
@@ -151,17 +155,22 @@ def report_rows_from_marked(marked: DataFrame) -> DataFrame:
             F.format_number(pct(missing, F.col("total"), 0.0), 2).alias("p"),
         ).alias("text"),
     )
-    lost = distinct.where(F.col("n_hits") == 0).select("spot", F.lit("missing").alias("kind"), F.col("path").alias("text"))
-    return summary.unionByName(lost)
 
 
-def coverage_from_marked(marked: DataFrame, spot_map: DataFrame) -> DataFrame:
-    """Per map spot: distinct listed paths, indexed, missing, pct_missing."""
-    per_spot = marked.select("spot", "path", "n_hits").distinct().groupBy("spot").agg(
-        F.count(F.lit(1)).alias("total"),
-        F.count_if(F.col("n_hits") > 0).alias("indexed"),
-    )
-    joined = spot_map.select("spot").join(per_spot, "spot", "left")
+def missing_lines(marked: DataFrame) -> DataFrame:
+    """(spot, 'missing', path) per distinct uncatalogued listed path; only missing rows are deduplicated."""
+    lost = marked.where(F.col("n_hits") == 0).select("spot", "path").distinct()
+    return lost.select("spot", F.lit("missing").alias("kind"), F.col("path").alias("text"))
+
+
+def report_rows_from_marked(marked: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Per listed spot: a summary line then its distinct missing paths, as (spot, kind, text)."""
+    return summary_lines(counts if counts is not None else spot_counts(marked)).unionByName(missing_lines(marked))
+
+
+def coverage_from_counts(counts: DataFrame, spot_map: DataFrame) -> DataFrame:
+    """Per map spot: total, indexed, missing, pct_missing from per-spot counts (0 for unlisted spots)."""
+    joined = spot_map.select("spot").join(counts, "spot", "left")
     total = F.coalesce(F.col("total"), F.lit(0)).cast("bigint")
     indexed = F.coalesce(F.col("indexed"), F.lit(0)).cast("bigint")
     return joined.select(
@@ -170,6 +179,11 @@ def coverage_from_marked(marked: DataFrame, spot_map: DataFrame) -> DataFrame:
     )
 
 
+def coverage_from_marked(marked: DataFrame, spot_map: DataFrame) -> DataFrame:
+    """Per map spot: distinct listed paths, indexed, missing, pct_missing."""
+    return coverage_from_counts(spot_counts(marked), spot_map)
+
+
 def audit_report_rows(paths: DataFrame, files: DataFrame) -> DataFrame:
     """Per listed spot: a summary line then its distinct missing paths, as (spot, kind, text)."""
     return report_rows_from_marked(mark_listed(paths, files))
