@@ -66,23 +66,14 @@ def local_path(path: str) -> str:
     return path
 
 
-# Outcomes of size checks, per session and plan, so one small table read by
-# several joins of a job is counted once.
-_checked: dict[tuple[str, int, int], bool] = {}
-
-
 def provably_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
     """Whether ``df`` holds at most ``limit`` rows, reading at most ``limit + 1``.
 
-    The outcome is remembered for the session and the plan's semantic hash, so
-    the same dimension table is counted once however many joins read it.
+    The count runs every time: a table read from a path can grow between two
+    jobs of one session (a stream appending batches), so an earlier answer is
+    never reused.
     """
-    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(), limit)
-    small = _checked.get(key)
-    if small is None:
-        small = df.limit(limit + 1).count() <= limit
-        _checked[key] = small
-    return small
+    return df.limit(limit + 1).count() <= limit
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
