@@ -30,15 +30,20 @@ INFO_LEAVES = [(c, c) for c in INFO_SCALARS] + [
 ]
 
 
-def merge_by_id(table: DataFrame, patch: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def merge_by_id(
+    table: DataFrame, patch: DataFrame, broadcast_limit: int = BROADCAST_ROW_LIMIT, small: bool | None = None
+) -> DataFrame:
     """``table`` full-outer-joined with ``patch`` (one row per id) on ``id``.
 
     Rows of ``table`` gain the patch's columns (NULL when not patched); patch ids
     absent from ``table`` come as rows whose table columns are NULL.  A provably
     small patch is broadcast, so the table is read in place and never shuffled;
-    otherwise this is one full outer shuffle join.
+    otherwise this is one full outer shuffle join.  ``small`` passes a size
+    decision the caller already proved, so the patch is not counted again.
     """
-    if not provably_small(patch, broadcast_limit):
+    if small is None:
+        small = provably_small(patch, broadcast_limit)
+    if not small:
         return table.join(patch, "id", "full")
     small = F.broadcast(patch)
     existing = table.join(small, "id", "left")
@@ -119,7 +124,9 @@ def apply_changes(
     """
     folded = fold_changes(changes, doc).withColumn("__touched", F.lit(True))
     cat = files.select("id", "info", F.lit(True).alias("__stored"))
-    joined = merge_by_id(cat, folded, broadcast_limit)
+    # The fold has at most one row per change, so bounding the raw batch (a
+    # scan that stops early) bounds it without running the fold twice.
+    joined = merge_by_id(cat, folded, small=provably_small(changes.select("id"), broadcast_limit))
     present, info = _new_info(F.coalesce(F.col("__stored"), F.lit(False)), F.col("info"))
     touched = F.coalesce(F.col("__touched"), F.lit(False))
     return joined.select(
