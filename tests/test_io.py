@@ -213,3 +213,13 @@ def test_deposit_stream_batching_and_restart(spark, sf001):
     assert ids[f1][1] == "f1" and ids[f1][4] == 10 and ids[f1][6] == "on_disk"
     assert f2 not in ids and f9 not in ids
     assert len(results[0]) == files.count() + 1
+
+
+def test_size_check_sees_a_grown_table(spark):
+    from tessera.session import provably_small
+
+    folder = os.path.join(scratch(), "grows")
+    spark.createDataFrame([(1,)], "k int").write.parquet(folder)
+    assert provably_small(spark.read.parquet(folder), 2)
+    spark.createDataFrame([(2,), (3,)], "k int").write.mode("append").parquet(folder)
+    assert not provably_small(spark.read.parquet(folder), 2)
