@@ -146,3 +146,14 @@ def test_nth_log_per_stream_rules(spark):
     assert pick(9) == [("d1", "x1", "x1.2025-01-03"), ("d1", "x10", "x10.2025-01-01"), ("d2", "x1", "x1.2025-02-01")]
     with pytest.raises(ValueError):
         logs.nth_log_per_stream(df, 0)
+
+
+def test_large_change_batch_reads_the_catalogue_once(spark, sf001):
+    from tessera.operators import changes as ch
+    from tessera.session import table
+
+    files = table(spark, sf001, "file_docs")
+    applied = ch.apply_changes(files, table(spark, sf001, "doc_changes"), broadcast_limit=0)
+    plan = plan_text(applied)
+    assert "FullOuter" in plan
+    assert plan.count("file_docs.parquet") == 1
