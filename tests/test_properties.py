@@ -157,3 +157,12 @@ def test_large_change_batch_reads_the_catalogue_once(spark, sf001):
     plan = plan_text(applied)
     assert "FullOuter" in plan
     assert plan.count("file_docs.parquet") == 1
+
+
+def test_small_change_batch_never_shuffles_the_catalogue(spark, sf001):
+    from tessera.operators import changes as ch
+    from tessera.session import table
+
+    plan = plan_text(ch.apply_changes(table(spark, sf001, "file_docs"), table(spark, sf001, "doc_changes")))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
