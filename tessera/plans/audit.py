@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tessera.functions.paths import path_id
 from tessera.operators import audit, hierarchy
 from tessera.plans import inputs
-from tessera.session import table
 
 
 def spot_coverage(spark: SparkSession, base: str) -> DataFrame:
