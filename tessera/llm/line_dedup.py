@@ -33,8 +33,9 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1
     """
     docs = docs.drop("n_lines", "n_dropped")
     lines = F.split(F.coalesce(F.col(text), F.lit("")), "\n", -1)
-    found = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("body"), F.posexplode(lines).alias("at", "line"))
-    found = found.select("doc", "body", "at", line_key(F.col("line")).alias("line")).where(F.char_length("line") >= max(1, min_length))
+    # The text itself ends here: rows of lines carry its hash.
+    found = docs.select(F.col(key).alias("doc"), F.xxhash64(text).alias("body"), F.transform(lines, line_key).alias("lines"))
+    found = found.select("doc", "body", F.posexplode("lines").alias("at", "line")).where(F.char_length("line") >= max(1, min_length))
 
     total = docs.agg(F.sum(F.size(lines))).first()[0] or 0
     once, twice = build_filters(found.select(F.xxhash64("line").alias("hash")), filter_size(total))
@@ -50,12 +51,13 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1
         dropped = dropped.where(~F.struct("doc", "body", "at").eqNullSafe(F.col("first")))
     dropped = dropped.groupBy(F.col("doc").alias("__doc"), F.col("body").alias("__body")).agg(F.collect_set("at").alias("__dropped"))
 
-    joined = docs.withColumn("__text", F.xxhash64(text)).join(
-        dropped, F.col(key).eqNullSafe(F.col("__doc")) & (F.col("__text") == F.col("__body")), "left")
-    places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("__dropped"))
-    kept = F.array_join(F.transform(places, lambda i: F.get(lines, i)), "\n")
+    # Texts travel to the join as lines, so that they are split once.
+    split = docs.withColumns({"__text": F.xxhash64(text), text: F.split(text, "\n", -1)})
+    joined = split.join(dropped, F.col(key).eqNullSafe(F.col("__doc")) & (F.col("__text") == F.col("__body")), "left")
+    places = F.array_except(F.sequence(F.lit(0), F.size(text) - 1), F.col("__dropped"))
+    kept = F.when(F.col("__dropped").isNull(), F.col(text)).otherwise(F.transform(places, lambda i: F.get(text, i)))
     return joined.withColumns({
-        "n_lines": F.size(lines).cast("long"),
+        "n_lines": F.coalesce(F.size(text), F.lit(1)).cast("long"),
         "n_dropped": F.coalesce(F.size("__dropped"), F.lit(0)).cast("long"),
-        text: F.when(F.col("__dropped").isNull(), F.col(text)).otherwise(kept),
+        text: F.array_join(kept, "\n"),
     }).drop("__doc", "__body", "__text", "__dropped")
