@@ -35,8 +35,9 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, text: str =
     each pair that is left are intersected once.
 
     To keep groups of thousands of near copies from becoming all their pairs, each n-gram first
-    links its documents with one of them, the one where it stands foremost.  A second join looks
-    for the links between the components found so far.
+    names one of its documents, the one where it stands foremost, and each document is compared with
+    the one that most of its n-grams name.  A second join looks for all links between the components
+    found so far.
 
     Null, empty and blank texts have no n-grams and link with nothing.  Repeated rows are linked.
     Rows without a key are linked but never give a component its id; if no row of a component
@@ -48,13 +49,14 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, text: str =
     schema = "doc long, n long, members long, prefix array<long>, classes array<int>"
     found = stored(texts.mapInArrow(lambda b: profiles(b, width, percent, order.value), schema), "shingle-profiles")
 
-    sets = found.where("n > 0").dropDuplicates(["members"]).select("members", "n", "classes", "prefix")
+    sets = stored(found.where("n > 0").dropDuplicates(["members"]).select("members", "n", "classes", "prefix"), "distinct-sets")
     rows = sets.select("members", "n", F.posexplode("prefix").alias("at", "shingle"))
     foremost = rows.groupBy("shingle").agg(F.count("*").alias("sets"), F.min(F.struct("at", "n", "members")).alias("hub"))
     shared = stored(rows.join(foremost.where("sets > 1").drop("sets"), "shingle"), "shared-shingles")
 
     near = alike("n", "at", "hub.n", "hub.at", percent) & (F.col("members") != F.col("hub.members"))
-    pairs = shared.where(near).select(F.col("members").alias("a"), F.col("hub.members").alias("b"))
+    hubs = shared.where(near).groupBy(F.col("members").alias("a"), F.col("hub.members").alias("b")).count()
+    pairs = hubs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
     links = verified(pairs, sets, texts, width, percent)
     groups = components(links)
     more = verified(between(shared.drop("hub"), groups, percent), sets, texts, width, percent)
