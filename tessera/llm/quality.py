@@ -125,7 +125,7 @@ def score(docs: DataFrame, net: Network, text: str = "text") -> DataFrame:
         for i, value in enumerate(batch):
             part.append((value.as_buffer() if value.is_valid else None) or b"")
             size += len(part[-1])
-            if size > 1 << 20 or i + 1 == len(batch):
+            if size > 1 << 18 or i + 1 == len(batch):
                 out.append(1 / (1 + np.exp(-forward(shared.value, [bytes(p) for p in part])["odds"].astype(float))))
                 part, size = [], 0
         return pa.array(np.concatenate(out) if out else [], pa.float64())

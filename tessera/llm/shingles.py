@@ -16,7 +16,7 @@ BYTES[ord("A"):ord("Z") + 1] = BYTES[ord("a"):ord("z") + 1]
 SPACE = np.isin(np.arange(256), list(SPACES.encode()))
 BASE = 0x9E3779B97F4A7C15
 FACTORS = _random.integers(0, 1 << 64, 64, np.uint64) | np.uint64(1)
-PART = 1 << 20  # bytes of text hashed at a time
+PART = 1 << 19  # bytes of text hashed at a time
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
