@@ -22,9 +22,11 @@ DIR_OUTPUT = ["id", "path", "archive_path", "title", "url", "record_type"]
 
 
 class Record(NamedTuple):
+    """A catalogue record; path and title are None when no mapped path carries the URL."""
+
     url: str
-    path: str
-    title: str
+    path: str | None
+    title: str | None
 
 
 def busiest_url(dirs: DataFrame) -> str | None:
@@ -44,16 +46,26 @@ def record_of(records_df: DataFrame, url: str) -> Record:
         .orderBy(F.desc(F.length("path")), F.desc("path")).limit(1).collect()
     )
     if not row:
-        return Record(url, "", "")
+        return Record(url, None, None)
     return Record(url, row[0]["path"], row[0]["title"] or "")
 
 
-def default_record(spark: SparkSession, base: str) -> Record:
-    dirs = inputs.dir_docs(spark, base)
-    url = busiest_url(dirs) or ""
+def chosen_record(spark: SparkSession, base: str, url: str | None = None) -> Record:
+    """The record of ``url``, by default of the URL that most directories carry."""
+    if url is None:
+        url = busiest_url(inputs.dir_docs(spark, base)) or ""
     return record_of(inputs.record_map(spark, base), url)
 
 
+def given(value: str | None, record: Record, field: str) -> str:
+    """``value``, or the record's own field; a record without a mapped path has none and raises."""
+    if value is None:
+        value = getattr(record, field)
+    if value is None:
+        raise ValueError(f"no mapped path carries the record {record.url!r}: give its {field}")
+    return value
+
+
 def lookup_records(spark: SparkSession, base: str) -> DataFrame:
     return records.lookup_records(inputs.dir_docs(spark, base), inputs.record_map(spark, base))
 
@@ -65,31 +77,30 @@ def dirs_by_record(spark: SparkSession, base: str, url: str | None = None) -> Da
 
 def dirs_in_subtree(spark: SparkSession, base: str, root: str | None = None, field: str = "archive_path") -> DataFrame:
     """Rows at or below ``root`` (default: the busiest record's path)."""
-    r = root if root is not None else default_record(spark, base).path
+    r = root if root is not None else given(None, chosen_record(spark, base), "path")
     return records.dirs_in_subtree(inputs.dir_docs(spark, base), r, field)
 
 
 def vacated_dirs(spark: SparkSession, base: str, url: str | None = None, new_path: str | None = None) -> DataFrame:
-    rec = default_record(spark, base)
-    return records.vacated_dirs(inputs.dir_docs(spark, base), url or rec.url,
-                                new_path if new_path is not None else rec.path)
+    rec = chosen_record(spark, base, url)
+    return records.vacated_dirs(inputs.dir_docs(spark, base), rec.url, given(new_path, rec, "path"))
 
 
 def retitle_record(spark: SparkSession, base: str, url: str | None = None, title: str | None = None) -> DataFrame:
     """Rows carrying the record get a new title (default: the mapped title, quoted)."""
-    rec = default_record(spark, base)
-    new_title = title if title is not None else f'"{rec.title}" (revised)'
-    return records.retitle_record(inputs.dir_docs(spark, base), url or rec.url, new_title).select(*DIR_OUTPUT)
+    rec = chosen_record(spark, base, url)
+    new_title = title if title is not None else f'"{given(None, rec, "title")}" (revised)'
+    return records.retitle_record(inputs.dir_docs(spark, base), rec.url, new_title).select(*DIR_OUTPUT)
 
 
 def clear_record(spark: SparkSession, base: str, url: str | None = None) -> DataFrame:
     dirs = inputs.dir_docs(spark, base)
-    return records.clear_record(dirs, url or busiest_url(dirs) or "").select(*DIR_OUTPUT)
+    return records.clear_record(dirs, url if url is not None else busiest_url(dirs) or "").select(*DIR_OUTPUT)
 
 
 def delete_by_record(spark: SparkSession, base: str, url: str | None = None) -> DataFrame:
     dirs = inputs.dir_docs(spark, base)
-    return records.delete_by_record(dirs, url or busiest_url(dirs) or "").select(*DIR_OUTPUT)
+    return records.delete_by_record(dirs, url if url is not None else busiest_url(dirs) or "").select(*DIR_OUTPUT)
 
 
 def untitled_dirs(dirs: DataFrame) -> DataFrame:
@@ -105,7 +116,7 @@ def tag_collection(spark: SparkSession, base: str, paths: DataFrame | None = Non
 
 
 def backfill_ancestors(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
-    p = path if path is not None else default_record(spark, base).path
+    p = path if path is not None else given(None, chosen_record(spark, base), "path")
     return records.backfill_ancestors(inputs.dir_docs(spark, base), inputs.record_map(spark, base), p).select(
         *DIR_OUTPUT
     )
@@ -113,10 +124,10 @@ def backfill_ancestors(spark: SparkSession, base: str, path: str | None = None)
 
 def tag_dataset(spark: SparkSession, base: str, url: str | None = None, path: str | None = None,
                 title: str | None = None, record_type: str = "dataset") -> DataFrame:
-    rec = default_record(spark, base)
+    rec = chosen_record(spark, base, url)
     out = records.tag_dataset(
-        inputs.dir_docs(spark, base), inputs.record_map(spark, base), url or rec.url,
-        path if path is not None else rec.path, title if title is not None else rec.title, record_type,
+        inputs.dir_docs(spark, base), inputs.record_map(spark, base), rec.url,
+        given(path, rec, "path"), given(title, rec, "title"), record_type,
     )
     return out.select(*DIR_OUTPUT)
 
@@ -124,10 +135,10 @@ def tag_dataset(spark: SparkSession, base: str, url: str | None = None, path: st
 def move_record(spark: SparkSession, base: str, url: str | None = None, new_path: str | None = None,
                 title: str | None = None, record_type: str = "dataset", out_dir: str | None = None) -> DataFrame:
     """Move a record to its mapped path; every change lands in one write, read back."""
-    rec = default_record(spark, base)
+    rec = chosen_record(spark, base, url)
     moved = records.move_record(
-        inputs.dir_docs(spark, base), inputs.record_map(spark, base), url or rec.url,
-        new_path if new_path is not None else rec.path, title if title is not None else rec.title, record_type,
+        inputs.dir_docs(spark, base), inputs.record_map(spark, base), rec.url,
+        given(new_path, rec, "path"), given(title, rec, "title"), record_type,
     )
     target = out_dir or work_path(spark, "move-record")
     sinks.write_table(moved, target, source=f"{base}/dir_docs.parquet")

@@ -13,11 +13,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 
 
-def data_dir(name: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from tessera.session import build_session
@@ -28,4 +23,4 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001():
-    return data_dir("sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import hierarchy, search
 from tessera.session import table
 
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def resolve(path, links, limit=40):

@@ -8,7 +8,7 @@ import pytest
 from tessera.plans import records as record_jobs
 from tessera.session import table
 
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def nearest(path, recs):
@@ -33,7 +33,7 @@ def under(path, root):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_move_record_matches_row_by_row(spark, folder):
     base = data_dir(folder)
-    rec = record_jobs.default_record(spark, base)
+    rec = record_jobs.chosen_record(spark, base)
     assert rec.url and rec.path
     got = {r["id"]: tuple(r) for r in record_jobs.move_record(spark, base, out_dir=tempfile.mkdtemp() + "/out").collect()}
 

@@ -13,7 +13,7 @@ from tessera.plans import repair as jobs
 from tessera.session import table
 
 from compare import norm
-from conftest import data_dir
+from table_folders import data_dir
 
 
 def owning_spot(path, spots):
