@@ -132,13 +132,14 @@ def mark_listed(paths: DataFrame, files: DataFrame) -> DataFrame:
     counts = key_counts(files, [F.col("id")], ["id"])
     keyed = paths.withColumn("id", path_id("path"))
     return keyed.join(counts, "id", "left").select(
-        "spot", "line_no", "path", F.coalesce(F.col("n_hits"), F.lit(0)).cast("bigint").alias("n_hits")
+        "id", "spot", "line_no", "path", F.coalesce(F.col("n_hits"), F.lit(0)).cast("bigint").alias("n_hits")
     )
 
 
 def spot_counts(marked: DataFrame) -> DataFrame:
     """Per listed spot: distinct listed paths (total) and how many of them are catalogued (indexed)."""
-    distinct = marked.select("spot", "path", "n_hits").distinct()
+    # By id, as the join has dealt the rows, so that the listing is not shuffled again.
+    distinct = marked.groupBy("id", "spot").agg(F.max("n_hits").alias("n_hits"))
     return distinct.groupBy("spot").agg(
         F.count(F.lit(1)).cast("bigint").alias("total"), F.count_if(F.col("n_hits") > 0).cast("bigint").alias("indexed")
     )
@@ -226,13 +227,12 @@ def deposit_backlog(events: DataFrame, files: DataFrame, stream_prefix: str = "d
 
 def catalogue_quality(files_with_spot: DataFrame) -> DataFrame:
     """Per owning spot (NULL its own row): files and counts of missing or wrong fields."""
-    info = F.col("info")
     return files_with_spot.groupBy("spot").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_files"),
         F.count_if(F.col("info.md5") == "").cast("bigint").alias("n_md5_empty"),
-        F.count_if(info.isNull() | F.col("info.md5").isNull()).cast("bigint").alias("n_md5_null"),
-        F.count_if(info.isNull() | F.col("info.location").isNull()).cast("bigint").alias("n_location_null"),
-        F.count_if(info.isNull() | F.col("info.spot_name").isNull()).cast("bigint").alias("n_spot_name_null"),
+        F.count_if(F.col("info.md5").isNull()).cast("bigint").alias("n_md5_null"),
+        F.count_if(F.col("info.location").isNull()).cast("bigint").alias("n_location_null"),
+        F.count_if(F.col("info.spot_name").isNull()).cast("bigint").alias("n_spot_name_null"),
         F.count_if(
             F.col("info.spot_name").isNotNull() & ~F.col("info.spot_name").eqNullSafe(F.col("spot"))
         ).cast("bigint").alias("n_spot_name_wrong"),
@@ -307,11 +307,3 @@ def filter_by_name_pattern(files_with_path: DataFrame, rules: DataFrame) -> Data
     return under.where(name_matches(F.col("name"), F.col("metadata_pattern"))).select(
         "namespace", "group_name", "id", "name"
     ).distinct()
-
-
-def under_any(path, roots: Sequence[str]) -> Column:
-    """Whether a path lies under any of a short, fixed list of roots."""
-    cond = F.lit(False)
-    for r in roots:
-        cond = cond | is_under(path, F.lit(r))
-    return cond

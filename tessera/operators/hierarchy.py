@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.paths import ancestors, storage_spot, storage_suffix
-from tessera.session import bounded_broadcast
+from tessera.session import bounded_broadcast, provably_small
 
 # Links followed before a path counts as unresolved (a cycle).
 MAX_LINK_HOPS = 40
@@ -65,13 +65,27 @@ def with_deepest_owner(
     return df.join(best, key_col, "left")
 
 
+def _spot_by_depth(rows: DataFrame, spot_map: DataFrame, path_col: str) -> DataFrame:
+    depth = F.size(F.split("root", "/"))
+    depths = sorted((r[0] for r in spot_map.where("root is not null").select(depth).distinct().collect()), reverse=True)
+    columns = rows.columns
+    for d in depths:
+        own = spot_map.where(depth == d).select(F.col("root").alias(f"__root{d}"), F.col("spot").alias(f"__spot{d}"))
+        rows = rows.join(F.broadcast(own), F.substring_index(path_col, "/", d) == F.col(f"__root{d}"), "left")
+    spot = F.coalesce(F.lit(None).cast("string"), *[F.col(f"__spot{d}") for d in depths])
+    return rows.select(*[c for c in columns if c != "spot"], spot.alias("spot"))
+
+
 def assign_spot(files_with_path: DataFrame, spot_map: DataFrame, path_col: str = "path") -> DataFrame:
     """Each row gets ``spot``: the spot whose root is the deepest at or above its path.
 
-    The lookup runs on distinct parent directories (far fewer than files), plus an
-    exact match of the whole path, so a directory holding many files costs one
-    lookup and the result is joined back on the parent.
+    A spot map that is provably small is broadcast once for each depth that roots have,
+    and the path's beginning of that depth is looked up, so the rows stay where they are.
+    For a larger one, the lookup runs on distinct parent directories, plus an exact match
+    of the whole path, and the result is joined back on the parent.
     """
+    if provably_small(spot_map):
+        return _spot_by_depth(files_with_path, spot_map, path_col)
     parent = F.regexp_extract(F.col(path_col), r"^(?s)(.*)/", 1)
     rows = files_with_path.withColumn("__parent", F.when(F.col(path_col).contains("/"), parent))
     spots = spot_map.select(F.col("root").alias("__root"), F.col("spot").alias("__spot"))

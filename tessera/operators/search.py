@@ -153,7 +153,7 @@ def scene_search_page(scenes: DataFrame, envelope: Sequence[float] = DEFAULT_ENV
 def name_terms(files: DataFrame) -> DataFrame:
     """Distinct (id, term): maximal runs of Unicode letters in the lower-cased file name."""
     terms = F.regexp_extract_all(F.lower(F.col("info.name")), F.lit(r"\p{L}+"), 0)
-    return files.select("id", F.explode(terms).alias("term")).distinct()
+    return files.select("id", F.explode(F.array_distinct(terms)).alias("term"))
 
 
 def path_terms(files: DataFrame) -> DataFrame:
@@ -161,7 +161,7 @@ def path_terms(files: DataFrame) -> DataFrame:
     pieces = F.split(doc_path(), r"[^\p{L}\p{Nd}]+")
     camel = F.transform(pieces, lambda s: F.regexp_replace(s, r"(\p{Ll})(?=\p{Lu})", "$1 "))
     words = F.flatten(F.transform(camel, lambda s: F.split(s, " ")))
-    return files.select("id", F.explode(words).alias("term")).where(F.col("term") != "").distinct()
+    return files.select("id", F.explode(F.array_distinct(words)).alias("term")).where(F.col("term") != "")
 
 
 def searchable(c: Column) -> Column:
