@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HASH_SCHEMA = "path string, md5 string, error string"
-ENTRY_SCHEMA = "root string, path string, is_dir boolean, size bigint, real string"
+ENTRY_SCHEMA = "root string, path string, is_dir boolean, size bigint, real string, error string"
 
 # Bytes read per call while hashing, so large files never sit in memory whole.
 CHUNK = 1 << 20
@@ -88,12 +88,13 @@ def _lister():
                                 is_dir = entry.is_dir(follow_symlinks=True)
                                 size = None if is_dir else entry.stat(follow_symlinks=True).st_size
                                 real = os.path.realpath(entry.path) if is_dir else None
-                            except OSError:
+                            except OSError as failure:
+                                rows.append((root, entry.path, False, None, None, failure.strerror))
                                 continue
-                            rows.append((root, entry.path, is_dir, size, real))
-                except OSError:
-                    continue
-            yield pd.DataFrame(rows, columns=["root", "path", "is_dir", "size", "real"])
+                            rows.append((root, entry.path, is_dir, size, real, None))
+                except OSError as failure:
+                    rows.append((root, directory, False, None, None, failure.strerror))
+            yield pd.DataFrame(rows, columns=["root", "path", "is_dir", "size", "real", "error"])
 
     return list_batches
 
@@ -102,9 +103,11 @@ def _lister():
 DIRS_PER_TASK = 200
 
 
-def scan_file_tree(roots: DataFrame, root_col: str = "root", max_depth: int = 64,
-                   dirs_per_task: int = DIRS_PER_TASK) -> DataFrame:
-    """(root, path, size) of every regular file below each root, following links.
+def scan_file_tree(roots: DataFrame, root_col: str = "root", dirs_per_task: int = DIRS_PER_TASK) -> DataFrame:
+    """(root, path, size, error) of every file below each root, at any depth, following links.
+
+    A directory or entry that can't be read comes back with the reason in ``error``
+    and no size; on files that were read, ``error`` is NULL.
 
     One job per directory level: the frontier of directories is spread
     round-robin into tasks of ``dirs_per_task`` directories and listed in
@@ -120,13 +123,10 @@ def scan_file_tree(roots: DataFrame, root_col: str = "root", max_depth: int = 64
     seen = frontier.select("root", "real").checkpoint(eager=True)
     frontier = frontier.select("root", "path").checkpoint(eager=True)
     found = None
-    for _ in range(max_depth):
-        n_dirs = frontier.count()
-        if n_dirs == 0:
-            break
+    while n_dirs := frontier.count():
         tasks = max(1, -(-n_dirs // dirs_per_task))
         listed = frontier.repartition(tasks).mapInPandas(_lister(), ENTRY_SCHEMA).checkpoint(eager=True)
-        files = listed.where(~F.col("is_dir")).select("root", "path", "size")
+        files = listed.where(~F.col("is_dir")).select("root", "path", "size", "error")
         found = files if found is None else found.unionByName(files)
         dirs = listed.where(F.col("is_dir")).select("root", "path", "real")
         # One path per real directory: the smallest, so reruns list the same paths.
@@ -136,5 +136,5 @@ def scan_file_tree(roots: DataFrame, root_col: str = "root", max_depth: int = 64
         seen = seen.unionByName(fresh.select("root", "real"))
         frontier = fresh.select("root", "path")
     if found is None:
-        return roots.sparkSession.createDataFrame([], "root string, path string, size bigint")
+        return roots.sparkSession.createDataFrame([], "root string, path string, size bigint, error string")
     return found

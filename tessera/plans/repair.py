@@ -12,7 +12,7 @@ from tessera.operators import files as live
 from tessera.operators import repair
 from tessera.plans import inputs
 from tessera.schema import flatten_info
-from tessera.session import bounded_broadcast, work_path
+from tessera.session import bounded_broadcast, read_or_empty, work_path
 
 
 def classify_tape_stage(spark: SparkSession, base: str) -> DataFrame:
@@ -96,28 +96,27 @@ def checksum_mismatches(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _done_spots(spark: SparkSession, done_dir: str) -> DataFrame:
-    try:
-        return spark.read.text(f"{done_dir}/*").select(F.col("value").alias("spot"))
-    except Exception:
-        return spark.createDataFrame([], "spot string")
+    return read_or_empty(spark, lambda: spark.read.text(f"{done_dir}/*"), "value string").withColumnRenamed("value", "spot")
 
 
-def sync_checksums_resumable(spark: SparkSession, base: str, out_dir: str, waves: int = 1,
-                             write_rejects: bool = False) -> DataFrame:
+PATCH = "spot string, id string, path string, old_md5 string, new_md5 string, written bigint"
+
+
+def sync_checksums_resumable(spark: SparkSession, base: str, out_dir: str, waves: int = 1) -> DataFrame:
     """Checksum repair that restarts where it stopped.
 
     Pending spots are split into ``waves`` by hash.  Each wave writes the md5
     patches of its spots' mismatching documents to a new folder, and only after
     that write commits are the wave's spots appended to ``<out_dir>/done``.  A
-    rerun on the same ``out_dir`` skips done spots.  Finally every patch is
-    applied once and the new catalogue is written beside them and read back.
-    Unparseable manifest lines cost a second pass over the manifests, so they
-    are written only when ``write_rejects`` asks (``manifest_rejects`` lists them).
+    rerun on the same ``out_dir`` skips done spots.  A run that ends between the
+    two writes leaves patches that the rerun writes again; of several for one
+    document the newest counts.  Finally every patch is applied once and the new
+    catalogue is written beside them and read back.  Manifest lines that do not
+    parse are written to ``<out_dir>/rejects-*``.
     """
     files = inputs.file_docs(spark, base)
     parsed = inputs.manifests(spark, base)
-    if write_rejects:
-        sinks.write_table(parsed.rejects, f"{out_dir}/rejects-{uuid.uuid4().hex[:8]}")
+    sinks.write_table(parsed.rejects, f"{out_dir}/rejects-{uuid.uuid4().hex[:8]}")
     entries = repair.manifest_by_path(parsed.rows, inputs.spot_map(spark, base))
     with_path = files.select("id", "info").withColumn("path", F.concat("info.directory", F.lit("/"), "info.name"))
     mismatches = repair.checksum_mismatches(with_path, entries, keep=("spot",))
@@ -126,14 +125,12 @@ def sync_checksums_resumable(spark: SparkSession, base: str, out_dir: str, waves
         spots = pending.where(F.pmod(F.xxhash64("spot"), F.lit(waves)) == wave).select("spot")
         if spots.isEmpty():
             continue
-        patch = mismatches.join(bounded_broadcast(spots), "spot", "left_semi").select("spot", "id", "path", "old_md5", "new_md5")
+        patch = mismatches.join(bounded_broadcast(spots), "spot", "left_semi").select("spot", "id", "path", "old_md5", "new_md5", F.unix_micros(F.current_timestamp()).alias("written"))
         sinks.write_table(patch, f"{out_dir}/patches/{uuid.uuid4().hex}")
         sinks.write_lines(spots, "spot", f"{out_dir}/done/{uuid.uuid4().hex}")
-    try:
-        patches = spark.read.parquet(f"{out_dir}/patches/*")
-    except Exception:
-        patches = spark.createDataFrame([], "spot string, id string, path string, old_md5 string, new_md5 string")
-    catalog = repair.sync_checksums(files, patches.select("id", "new_md5"))
+    patches = read_or_empty(spark, lambda: spark.read.schema(PATCH).parquet(f"{out_dir}/patches/*"), PATCH)
+    newest = patches.groupBy("id").agg(F.max_by("new_md5", "written").alias("new_md5"))
+    catalog = repair.sync_checksums(files, newest)
     target = f"{out_dir}/catalog-{uuid.uuid4().hex[:8]}"
     sinks.write_table(catalog, target, source=f"{base}/file_docs.parquet")
     return sinks.read_table(spark, target)

@@ -32,9 +32,10 @@ def read_tape_documents(spark: SparkSession, path: str) -> DataFrame:
     return full_rows.unionByName(batch_rows)
 
 
-# A "key": value member of a batch document; the key is JSON string text.
-_MEMBER_KEY = r'"((?:[^"\\]|\\.)*)"\s*:\s*(?:-?[0-9]+|null)'
-_MEMBER_VALUE = r'"(?:[^"\\]|\\.)*"\s*:\s*(-?[0-9]+|null)'
+# A "key": value member of a batch document; the key is JSON string text.  The
+# quantifiers never give back, so keys of any length match without recursion.
+_MEMBER_KEY = r'"([^"\\]*+(?:\\.[^"\\]*+)*+)"\s*:\s*(?:-?[0-9]+|null)'
+_MEMBER_VALUE = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"\s*:\s*(-?[0-9]+|null)'
 
 
 def batch_entries(docs: DataFrame, col: str = "value") -> DataFrame:

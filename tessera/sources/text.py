@@ -50,11 +50,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_spot_map(lines: DataFrame) -> Parsed:
+def read_spot_map(lines: DataFrame, separator: str = r"\s+") -> Parsed:
     """Spot map lines (line_no, line) -> one (spot, root, line_no) per spot.
 
-    Lines are trimmed; blank lines are skipped; the rest must split on white space
-    into exactly spot and root.  The excluded test spot is dropped and the latest
+    Lines are trimmed; blank lines are skipped; the rest must split at ``separator``
+    (white space, or ``=`` for files of ``spot=root`` lines) into exactly spot and root.  The excluded test spot is dropped and the latest
     line of a repeated spot wins.
     """
     trimmed = lines.select(
@@ -62,7 +62,7 @@ def read_spot_map(lines: DataFrame) -> Parsed:
         F.col("line"),
         F.regexp_replace(F.col("line"), r"^\s+|\s+$", "").alias("text"),
     ).where(F.col("text") != "")
-    fields = trimmed.withColumn("fields", F.split("text", r"\s+"))
+    fields = trimmed.withColumn("fields", F.split("text", separator))
     good = F.size("fields") == 2
     parsed = (
         fields.where(good)
@@ -76,6 +76,24 @@ def read_spot_map(lines: DataFrame) -> Parsed:
     return Parsed(latest, rejects)
 
 
+PUSHED_NAMES = 1000
+
+
+def read_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest lines (spot, log_name, line_no, line) from ``<folder>/<spot>/checkm.<date>``.
+
+    Files are listed first, and only the one with the greatest name of each spot is opened.
+    """
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "checkm.*").load(f"{folder}/*").select("path")
+    spot, name = F.element_at(F.split("path", "/"), -2), F.element_at(F.split("path", "/"), -1)
+    newest = listed.groupBy(spot.alias("spot")).agg(F.max_by("path", name).alias("path"))
+    paths = [r["path"] for r in newest.collect()]
+    lines = spark.read.option("wholetext", True).text(paths).withColumn("path", F.input_file_name())
+    return lines.select(
+        spot.alias("spot"), name.alias("log_name"), F.posexplode(F.split("value", "\r?\n")).alias("at", "line")
+    ).select("spot", "log_name", F.col("at").cast("bigint").alias("line_no"), "line")
+
+
 def newest_logs(lines: DataFrame, key: str = "spot") -> DataFrame:
     """Per key, the log whose name is greatest in binary order."""
     return lines.select(key, "log_name").groupBy(key).agg(F.max("log_name").alias("log_name"))
@@ -91,8 +109,12 @@ def read_manifests(lines: DataFrame, spot_map: DataFrame) -> Parsed:
     """
     # One newest log per spot: broadcast behind a bounded count, so a spot
     # holding most of the lines is never gathered into one join task.
-    newest = bounded_broadcast(newest_logs(lines))
-    current = lines.join(newest, ["spot", "log_name"], "left_semi")
+    newest = newest_logs(lines)
+    # Names are dates that spots share: a short list of them is pushed to the scan.
+    names = [r["log_name"] for r in newest.select("log_name").distinct().limit(PUSHED_NAMES + 1).collect()]
+    if len(names) <= PUSHED_NAMES:
+        lines = lines.where(F.col("log_name").isin(names))
+    current = lines.join(bounded_broadcast(newest), ["spot", "log_name"], "left_semi")
     body = current.where(~F.col("line").startswith("#"))
     fields = body.withColumn("fields", F.split(F.trim(F.col("line")), r"\|"))
     good = F.col("line").contains("|") & (F.size("fields") == 5)
