@@ -180,7 +180,8 @@ def verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, width: int, pe
                     [pa.array(keys[held]), pa.array([own[i].view(np.int64) for i in held], pa.list_(pa.int64()))], ["members", "shingles"])
 
     members = texts.select("text").mapInArrow(whole, "members long, shingles array<long>").join(sides, "members", "left_semi")
-    members = stored(members.groupBy("members").agg(F.first("shingles").alias("shingles")), "shingle-sets")
+    # Both joins take the sets from one shuffle, dealt by set.
+    members = members.groupBy("members").agg(F.first("shingles").alias("shingles"))
     for side in "ab":
         pairs = pairs.join(members.select(F.col("members").alias(side), F.col("shingles").alias(f"set_{side}")), side)
     common = F.size(F.array_intersect("set_a", "set_b"))
