@@ -16,8 +16,9 @@ from tessera.llm.shingles import shingled
 
 #: N-grams are counted in 2 ** COUNTERS counters by their first bits.
 COUNTERS = 20
-#: Classes of n-grams whose counts are compared before two sets are.
-CLASSES = 16
+#: Classes of n-grams whose counts are compared before two sets are; counts stop at MOST to fit a byte.
+#: Counts that stop there differ by less than the sets do, so no pair of alike sets is lost.
+CLASSES, MOST = 64, 127
 
 
 def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, text: str = "text", key: str = "doc_id") -> DataFrame:
@@ -46,7 +47,7 @@ def link_similar(docs: DataFrame, width: int = 5, percent: int = 80, text: str =
     spark = docs.sparkSession
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     order = spark.sparkContext.broadcast(shingle_counts(texts, width))
-    schema = "doc long, n long, members long, prefix array<long>, classes array<int>"
+    schema = "doc long, n long, members long, prefix array<long>, classes array<tinyint>"
     found = stored(texts.mapInArrow(lambda b: profiles(b, width, percent, order.value), schema), "shingle-profiles")
 
     sets = stored(found.where("n > 0").dropDuplicates(["members"]).select("members", "n", "classes", "prefix"), "distinct-sets")
@@ -115,10 +116,10 @@ def profiles(batches: Iterator[pa.RecordBatch], width: int, percent: int, counts
                 n.append(size)
                 key.append(set_key(own) if size else None)
                 prefix.append(rare.view(np.int64) if size else [])
-                classes.append(np.bincount(own & np.uint64(CLASSES - 1), minlength=CLASSES))
+                classes.append(np.minimum(np.bincount(own & np.uint64(CLASSES - 1), minlength=CLASSES), MOST))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc"].slice(first, len(n)), pa.array(n, pa.int64()), pa.array(key, pa.int64()),
-                 pa.array(prefix, pa.list_(pa.int64())), pa.array(classes, pa.list_(pa.int32()))],
+                 pa.array(prefix, pa.list_(pa.int64())), pa.array(classes, pa.list_(pa.int8()))],
                 ["doc", "n", "members", "prefix", "classes"])
 
 
@@ -140,7 +141,8 @@ def between(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """
     rows = shared.join(groups.withColumnRenamed("id", "members"), "members", "left")
     rows = rows.withColumn("component", F.coalesce("component", "members"))
-    size_class = lambda n: F.floor(F.log(n) / F.log(F.lit(1.03)))
+    # A class is as wide as the sizes of alike sets can differ, so that a set looks in two or three.
+    size_class = lambda n: F.floor(F.log(n) / F.log(F.lit(max(1.03, 100 / percent))))
     t, u = F.lit(percent / 100), F.lit(1 + percent / 100)
     highest = F.least(F.col("n"), F.ceil((u * (F.col("n") - F.col("at")) - t * F.col("n")) / t))
     lowest = F.floor(t * F.col("n"))

@@ -75,6 +75,15 @@ def test_nothing_in_nothing_out(no_docs):
     assert scan_licenses(no_docs).collect() == []
 
 
+def test_similar_documents_with_very_long_texts(spark):
+    rng = random.Random(5)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(20_000)]
+    part = lambda n: [f"x{n}-{i}" for i in range(n)] + base[n:]
+    rows = [(1, " ".join(base)), (2, " ".join(part(900))), (3, " ".join(part(5000))), (4, " ".join(base[:19_000]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert links(docs, 3, 90) == groups_by_brute_force(rows, 3, 90)
+
+
 def lines_by_brute_force(rows, min_docs, keep_first=False):
     found = defaultdict(set)
     key = lambda line: lower(line.strip(SPACES))
