@@ -94,8 +94,12 @@ def least_count(distinct: DataFrame, most: int) -> int:
 
 def encoded(batch: pa.Array, data: bytes) -> pa.Array:
     """The ids of each word of an array, each word encoded by itself."""
-    found = [e.ids for e in byte_level(data).encode_batch_fast(batch.to_pylist(), add_special_tokens=False)]
-    return pa.array(found, pa.list_(pa.int32()))
+    tokenizer, kind = byte_level(data), pa.list_(pa.int32())
+    parts = [pa.array([], kind)]
+    for at in range(0, len(batch), 1 << 12):
+        found = tokenizer.encode_batch_fast(batch.slice(at, 1 << 12).to_pylist(), add_special_tokens=False)
+        parts.append(pa.array([e.ids for e in found], kind))
+    return pa.concat_arrays(parts)
 
 
 def arrow_bytes(table: pa.Table) -> bytes:
@@ -123,10 +127,10 @@ def piece_table(data: bytes) -> pa.Array:
 def joined(batch: pa.ListArray, table: tuple[pa.Array, np.ndarray, np.ndarray], data: bytes) -> pa.Array:
     """The packed ids of each list of words, which are looked up in ``table`` or else encoded."""
     known, starts, ids = table
-    out, first, rows = [], 0, batch.offsets.to_numpy()
+    out, first, rows = [pa.array([], pa.binary())], 0, batch.offsets.to_numpy()
     while first < len(batch):
-        # Some million words at a time, at least one document.
-        last = max(first + 1, int(np.searchsorted(rows, rows[first] + (1 << 20), "right")) - 1)
+        # Some 260,000 words at a time, at least one document.
+        last = max(first + 1, int(np.searchsorted(rows, rows[first] + (1 << 18), "right")) - 1)
         found = batch.values.slice(rows[first], rows[last] - rows[first])
         distinct = found.dictionary_encode()
         at = pc.index_in(distinct.dictionary, value_set=known)
@@ -141,6 +145,11 @@ def joined(batch: pa.ListArray, table: tuple[pa.Array, np.ndarray, np.ndarray],
         ends = np.cumsum(length)
         flat = all_ids[np.repeat(begin[row] - (ends - length), length) + np.arange(ends[-1] if len(ends) else 0)].astype("<u4")
         bounds = np.concatenate([[0], ends])[rows[first:last + 1] - rows[first]]
-        out += [flat[a:b].tobytes() for a, b in zip(bounds, bounds[1:], strict=False)]
+        buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(flat)]
+        out.append(pa.Array.from_buffers(pa.binary(), last - first, buffers))
         first = last
-    return pa.array(out, pa.binary())
+    packed = pa.concat_arrays(out)
+    del out
+    # Python workers outlive their tasks: memory they keep is missing in the stages that follow.
+    pa.default_memory_pool().release_unused()
+    return packed
