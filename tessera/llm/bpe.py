@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -51,9 +52,13 @@ def encode(docs: DataFrame, tokenizer_path: str, text: str = "text", table_words
     table = common.select("word", encoder("word").alias("ids")).toArrow().combine_chunks()
     table = docs.sparkSession.sparkContext.broadcast(arrow_bytes(table))
 
-    def join_ids(batch: pa.Array) -> pa.Array:
+    def join_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = word_table(table.value)
-        return joined(batch, known, data.value)
+        for batch in batches:
+            yield joined(batch, known, data.value)
+            # Python workers outlive their tasks: memory they keep is missing in the stages that follow.
+            del batch
+            pa.default_memory_pool().release_unused()
 
     return docs.withColumn("ids", F.arrow_udf(join_ids, "binary")(words(F.col(text), special)))
 
@@ -148,8 +153,4 @@ def joined(batch: pa.ListArray, table: tuple[pa.Array, np.ndarray, np.ndarray],
         buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(flat)]
         out.append(pa.Array.from_buffers(pa.binary(), last - first, buffers))
         first = last
-    packed = pa.concat_arrays(out)
-    del out
-    # Python workers outlive their tasks: memory they keep is missing in the stages that follow.
-    pa.default_memory_pool().release_unused()
-    return packed
+    return pa.concat_arrays(out)
