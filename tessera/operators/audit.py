@@ -199,6 +199,21 @@ def dir_file_counts(directories: DataFrame, files: DataFrame, dir_col: str = "pa
     )
 
 
+def directory_usage(files: DataFrame) -> DataFrame:
+    """Files directly in and anywhere below each directory, and their volume, at all levels.
+
+    Files are summed per directory before the sums go to the levels above, so that rows
+    grow with directories.  Files without a directory count nowhere; unknown sizes are 0.
+    """
+    own = files.where(F.col("info.directory").isNotNull()).groupBy(F.split("info.directory", "/").alias("parts")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("info.size", F.lit(0))).alias("size"))
+    levels = own.select("*", F.explode(F.sequence(F.lit(1), F.size("parts"))).alias("level"))
+    levels = levels.withColumn("directory", F.array_join(F.slice("parts", 1, F.col("level")), "/"))
+    return levels.where(~F.col("directory").isin("", "/")).groupBy("directory").agg(
+        F.sum(F.when(F.col("level") == F.size("parts"), F.col("n")).otherwise(0)).alias("n_direct"),
+        F.sum("n").alias("n_files"), F.sum("size").alias("bytes"))
+
+
 def manifest_coverage(manifest: DataFrame, files: DataFrame) -> DataFrame:
     """Per spot: manifest entries in, out and ambiguous in the file catalogue, pct in."""
     marked = exists_by_keys(manifest.select("spot", "path"), [path_id("path")], files, [F.col("id")], ["id"])

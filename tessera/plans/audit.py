@@ -97,6 +97,11 @@ def dir_file_counts(spark: SparkSession, base: str) -> DataFrame:
     return audit.dir_file_counts(inputs.dir_docs(spark, base), inputs.file_docs(spark, base))
 
 
+def directory_usage(spark: SparkSession, base: str) -> DataFrame:
+    """Number and volume of catalogued files below every directory."""
+    return audit.directory_usage(inputs.file_docs(spark, base))
+
+
 def manifest_coverage(spark: SparkSession, base: str) -> DataFrame:
     return audit.manifest_coverage(inputs.manifests(spark, base).rows, inputs.file_docs(spark, base))
 
