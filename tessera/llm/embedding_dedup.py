@@ -53,7 +53,7 @@ def train(sample: np.ndarray, lists: int, seed: int = 5) -> Codebook:
     return Codebook(coarse, codes)
 
 
-def link_vectors(vectors: DataFrame, least: float = 0.9, probes: int = 8, sample: int = 8192, margin: float = 0.15,
+def link_vectors(vectors: DataFrame, least: float = 0.9, probes: int = 8, sample: int = 8192,
                  key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """``key``, ``n_links``, ``component_id`` and ``kept`` of every vector.
 
@@ -62,9 +62,10 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, probes: int = 8, sample
     and ``kept`` holds for one vector of each component.
 
     Vectors are filed in inverted lists around coarse centres.  What is left of each after its
-    centre is stored as one code for each eighth of its components.  A vector looks for others in the lists
-    of the ``probes`` centres nearest to it: sums of looked-up products estimate the cosines, and where
-    the estimate is within ``margin`` of ``least`` or above, the exact cosine decides.  The centres
+    centre is stored as one code for each eighth of its components, with the length of what the codes miss.
+    A vector looks for others in the lists of the ``probes`` centres nearest to it: sums of looked-up
+    products estimate the cosines, which are higher by that length at most.  Where they can reach
+    ``least``, the exact cosine decides, so that no link within these lists is lost.  The centres
     are fitted to ``sample`` vectors at most, drawn by a hash of their keys; all vectors are filed and compared.
 
     Lists are cut into blocks of 4,096, and tasks compare one block with another.  They return counts
@@ -89,15 +90,18 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, probes: int = 8, sample
             near = np.argsort(-(points @ book.value.lists.T - (book.value.lists ** 2).sum(axis=1) / 2), axis=1)[:, :probes]
             left = (points - book.value.lists[near[:, 0]]).reshape(len(points), PARTS, -1)
             codes = np.stack([nearest(left[:, p], book.value.codes[p]) for p in range(PARTS)], axis=1).astype(np.uint8)
+            missed = sum(((left[:, p] - book.value.codes[p][codes[:, p]]) ** 2).sum(axis=1) for p in range(PARTS))
+            missed += np.maximum(0, 1 - (points ** 2).sum(axis=1))  # components beyond the width of the centres
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], batch["vector"], pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(list(near), pa.list_(pa.int64()))],
-                ["id", "vector", "code", "near"])
+                [batch["id"], batch["vector"], pa.array([c.tobytes() for c in codes], pa.binary()), pa.array(np.sqrt(missed)),
+                 pa.array(list(near), pa.list_(pa.int64()))],
+                ["id", "vector", "code", "missed", "near"])
 
-    filed = stored(rows.mapInArrow(file, f"id long, vector {rows.schema['vector'].dataType.simpleString()}, code binary, near array<long>"), "filed-vectors")
+    filed = stored(rows.mapInArrow(file, f"id long, vector {rows.schema['vector'].dataType.simpleString()}, code binary, missed double, near array<long>"), "filed-vectors")
     filed = filed.withColumn("list", F.col("near")[0])
     sizes = filed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     block = lambda salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.col("blocks"))
-    held = filed.join(sizes, "list").withColumn("block", block(1)).select("id", "vector", "code", "list", "block")
+    held = filed.join(sizes, "list").withColumn("block", block(1)).select("id", "vector", "code", "missed", "list", "block")
     # Who looks into a list is cut into blocks as well, each of which meets all blocks of the list.
     asking = filed.select("id", "vector", F.explode("near").alias("list"))
     wide = asking.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
@@ -106,7 +110,7 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, probes: int = 8, sample
     held = held.join(wide, "list").withColumn("side", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
 
     def compare(mine: pa.Table, theirs: pa.Table) -> pa.Table:
-        return compare_blocks(mine, theirs, book.value, least, margin)
+        return compare_blocks(mine, theirs, book.value, least)
 
     by = ["list", "block", "side"]
     asking = asking.toDF(*asking.columns)  # columns of its own, though both sides come from one table
@@ -128,7 +132,7 @@ def padded(points: np.ndarray, book: Codebook) -> np.ndarray:
     return np.pad(points, ((0, 0), (0, max(0, book.lists.shape[1] - points.shape[1]))))[:, :book.lists.shape[1]]
 
 
-def compare_blocks(mine: pa.Table, theirs: pa.Table, book: Codebook, least: float, margin: float) -> pa.Table:
+def compare_blocks(mine: pa.Table, theirs: pa.Table, book: Codebook, least: float) -> pa.Table:
     """For each vector with links between two blocks: how many, and the smallest key linked to it here."""
     none = pa.table({c: pa.array([], pa.int64()) for c in ("id", "links", "root")})
     if not len(mine) or not len(theirs):
@@ -137,6 +141,7 @@ def compare_blocks(mine: pa.Table, theirs: pa.Table, book: Codebook, least: floa
     width = max(len(mine["vector"][0]), len(theirs["vector"][0]))
     points, asked = unit(matrix(mine["vector"], width)), unit(matrix(theirs["vector"], width))
     points, asked = (np.pad(p, ((0, 0), (0, max(points.shape[1], asked.shape[1]) - p.shape[1]))) for p in (points, asked))
+    reach = least - mine["missed"].to_numpy() - 1e-9
     codes = np.frombuffer(b"".join(mine["code"].to_pylist()), np.uint8).reshape(-1, PARTS)
     parts = padded(asked, book).reshape(len(asked), PARTS, -1)
     centre = padded(asked, book) @ book.lists[mine["list"][0].as_py()]
@@ -147,7 +152,7 @@ def compare_blocks(mine: pa.Table, theirs: pa.Table, book: Codebook, least: floa
         estimate = np.repeat(centre[some, None], len(points), axis=1)
         for part in range(PARTS):
             estimate += tables[part][:, codes[:, part]]
-        q, p = np.nonzero(estimate >= least - margin)
+        q, p = np.nonzero(estimate >= reach)
         for k in range(0, len(q), 1 << 16):
             x, y = q[k:k + (1 << 16)] + first, p[k:k + (1 << 16)]
             near = (np.einsum("ij,ij->i", asked[x], points[y]) >= least) & (own[x] != ids[y])

@@ -74,6 +74,21 @@ def test_similar_vectors(vectors):
     assert len(link_vectors(vectors).collect()) == len(rows)
 
 
+def test_similar_vectors_without_clusters(spark):
+    """Wide random vectors, made up for the test, each with a partner that is a copy or barely near enough."""
+    rng = np.random.default_rng(4)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    first = unit(rng.normal(size=(1500, 64)))
+    aside = rng.normal(size=first.shape)
+    aside = unit(aside - (aside * first).sum(axis=1, keepdims=True) * first)
+    cosine = np.where(np.arange(len(first)) % 2, 1, 0.901)[:, None]
+    points = np.concatenate([first, cosine * first + np.sqrt(1 - cosine ** 2) * aside])
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.component_id for r in link_vectors(rows).collect()}
+    for kind in (0, 1):
+        assert np.mean([found[i + len(first)] == i for i in range(kind, len(first), 2)]) >= 0.95
+
+
 def test_gradients_agree_with_differences():
     rng = np.random.default_rng(1)
     texts = [bytes(rng.integers(32, 120, n, np.uint8)) for n in (0, 3, 200, 900)]
