@@ -1,18 +1,24 @@
-"""Find license notices in documents by how well known wordings help to compress them."""
+"""Find license notices in documents by their words, and tell them apart by how well known wordings compress them."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: How source files under the licenses of the Free Software Foundation begin.
+FREE = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by the "
+        "Free Software Foundation; either version {} of the License, or (at your option) any later version.")
 #: Short notices as files and pages usually carry them, by SPDX identifier.
 NOTICES = {
+    "AGPL-3.0": [FREE.format("program", "Affero General Public License", "3")],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
@@ -20,6 +26,7 @@ NOTICES = {
     "BSD-3-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
         "Released under the BSD License.",
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
     ],
     "CC-BY-4.0": [
         "Licensed under CC BY 4.0.",
@@ -33,73 +40,150 @@ NOTICES = {
         "Licensed under CC BY-SA 4.0.",
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
     ],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        FREE.format("program", "General Public License", "2"),
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 "
+        "as published by the Free Software Foundation.",
+    ],
+    "GPL-3.0": [
+        "This work is licensed under the GNU General Public License, version 3.",
+        FREE.format("program", "General Public License", "3"),
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "LGPL-2.0": [FREE.format("library", "Library General Public License", "2")],
+    "LGPL-2.1": [FREE.format("library", "Lesser General Public License", "2.1")],
+    "LGPL-3.0": [FREE.format("library", "Lesser General Public License", "3")],
     "MIT": [
         "Released under the MIT License.",
+        "Licensed under the MIT License.",
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software")',
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
-#: Words without which a line is no notice.
+#: Words without which a document has no notice.
 CUES = r"(?i)licen[cs]e|copyright|permission|redistribution|creative commons|\bCC[ -]BY"
+#: Words of texts, but for those that mark a line as a comment.  The name of one license is a single word, as it holds that of another.
+WORD = re.compile(r"(?im)^[^\S\n]*(?:rem|dnl|c)(?=\s)|(library\s+general|\w+(?:[.+-]+\w+)*)")
+#: Words that tell licenses apart.
+NAMES = re.compile(r"\d|^(by|nc|sa|nd|mit|bsd|gnu|apache|mozilla|general|lesser|affero|library general|attribution)\b")
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, list[str]] = NOTICES, most_changes: float = 0.25, text: str = "text",
                   key: str = "doc_id") -> DataFrame:
-    """Every license notice found: ``key``, ``line``, ``license``, ``saved``, ``missing``, ``added`` and ``notice``.
+    """Every license notice found: ``key``, ``line``, ``at``, ``license``, ``saved``, ``missing``, ``added`` and ``notice``.
 
-    Candidates are lines with a word that notices have.  Each distinct one is compressed by zstandard with every
-    known wording as a raw dictionary.  The wordings are ranked by the bytes that they save, as a
-    share of the size without any, and taken in that order until one is confirmed: the words that it
-    has and the line lacks (``missing``), and those that the line has in its place (``added``), are at most
-    ``most_changes`` of its words, and none of them holds a digit or is a license's short name.  Words
-    before and after the notice don't count.  ``line`` is the number of the line, from 0.
+    A notice is a passage close to a known wording: the words that the wording has and the passage lacks
+    (``missing``), and those that the passage has besides (``added``), are at most ``most_changes`` of the
+    wording's words, and none of them holds a digit or is a license's short name.  Passages may begin
+    and end anywhere and run over several lines; comment marks don't count.  Where passages
+    overlap, the one counts that zstandard shortens by the most bytes with its wording as a raw
+    dictionary; ``saved`` is their share of the size without.
+
+    ``line`` is the number of the line where the notice begins and ``at`` its place in that line, both
+    from 0; ``notice`` is the passage as it stands in the text.
 
     Null and empty texts have no notices, and repeated rows each return theirs.  An empty table gives
-    an empty table.  A very long line is compared around its cues, in overlapping pieces that together cover it.
+    an empty table.
     """
-    lines = docs.where(F.col(text).rlike(CUES)).select(key, F.posexplode(F.split(text, "\n", -1)).alias("line", "notice"))
+    known = tuple((name, tuple(texts)) for name, texts in notices.items())
+    kind = pa.struct([("line", pa.int32()), ("at", pa.int32()), ("license", pa.string()), ("saved", pa.float64()),
+                      ("missing", pa.list_(pa.string())), ("added", pa.list_(pa.string())), ("notice", pa.string())])
     found = F.arrow_udf(
-        lambda batch: pa.array(
-            [known_notice(value, most_changes, tuple((k, tuple(v)) for k, v in notices.items())) for value in batch.to_pylist()],
-            pa.struct([("license", pa.string()), ("saved", pa.float64()), ("missing", pa.list_(pa.string())), ("added", pa.list_(pa.string()))])),
-        "struct<license string, saved double, missing array<string>, added array<string>>")
-    lines = lines.where(F.col("notice").rlike(CUES)).withColumn("__found", found("notice")).where("__found.license is not null")
-    return lines.select(key, "line", "__found.license", "__found.saved", "__found.missing", "__found.added", "notice")
+        lambda batch: pa.array([find_notices(value.as_py(), most_changes, known) for value in batch], pa.list_(kind)),
+        "array<struct<line int, at int, license string, saved double, missing array<string>, added array<string>, notice string>>")
+    return docs.where(F.col(text).rlike(CUES)).select(key, F.explode(found(text)).alias("__found")).select(key, "__found.*")
+
+
+@dataclass
+class Wording:
+    license: str
+    words: Counter
+    size: int
+    compressor: zstandard.ZstdCompressor
 
 
 def plain_words(text: str) -> list[str]:
-    return re.findall(r"[\w.+-]*\w", text.lower())
+    return [" ".join(found[1].lower().split()) for found in WORD.finditer(text) if found[1]]
 
 
 @lru_cache(maxsize=4)
-def dictionaries(notices: tuple) -> list[tuple[str, list[str], zstandard.ZstdCompressor]]:
-    raw = lambda text: zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    return [(name, plain_words(text), zstandard.ZstdCompressor(dict_data=raw(text), level=3)) for name, texts in notices for text in texts]
-
-
-@lru_cache(maxsize=10_000)
-def known_notice(line: str, most_changes: float, notices: tuple, piece: int = 2000) -> dict | None:
-    """The license of a line with what its wording differs by, or None."""
-    for at in range(0, max(1, len(line) - piece // 2), piece // 2):
-        part = line[at:at + piece].lower()
-        plain = len(zstandard.ZstdCompressor(level=3).compress(part.encode()))
-        ranked = sorted(((1 - len(c.compress(part.encode())) / plain, name, known) for name, known, c in dictionaries(notices)), reverse=True)
-        for saved, name, known in ranked:
-            missing, added = differences(known, plain_words(part))
-            exact = not any(re.search(r"\d|^(by|nc|sa|nd|mit|bsd|gnu|apache|mozilla|general|lesser|affero)\b", w) for w in missing + added)
-            if saved > 0 and exact and len(missing) + len(added) <= most_changes * len(known):
-                return {"license": name, "saved": saved, "missing": missing, "added": added}
-    return None
-
-
-def differences(known: list[str], words: list[str]) -> tuple[list[str], list[str]]:
-    """Words of a notice that a text lacks, and words of the text in between; the closest passage counts."""
-    best, wanted = (list(known), []), Counter(known)
-    for start in (i for i, word in enumerate(words) if word in wanted):
-        passage = words[start:start + len(known)]
-        found = list((wanted - Counter(passage)).elements()), list((Counter(passage) - wanted).elements())
-        if len(found[0]) + len(found[1]) < len(best[0]) + len(best[1]):
-            best = found
-    return best
+def wordings(notices: tuple) -> tuple[list[Wording], dict[str, int]]:
+    """All known wordings, and a number from 1 for each of their words."""
+    out = []
+    for name, texts in notices:
+        for words in map(plain_words, texts):
+            raw = zstandard.ZstdCompressionDict(" ".join(words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            out.append(Wording(name, Counter(words), len(words), zstandard.ZstdCompressor(dict_data=raw, level=3)))
+    return out, {word: i for i, word in enumerate(sorted({w for known in out for w in known.words}), 1)}
+
+
+def find_notices(text: str, most_changes: float, notices: tuple) -> list[dict]:
+    """All notices of a text in their order."""
+    known, numbers = wordings(notices)
+    places = [found.span(1) for found in WORD.finditer(text) if found[1]]
+    words = plain_words(text)
+    codes = np.array([numbers.get(word, 0) for word in words], np.int64)
+    plain, found = zstandard.ZstdCompressor(level=3), []
+    for wording in known:
+        for first, end, missing, added in passages(wording, words, codes, numbers, most_changes):
+            part = " ".join(words[first:end]).encode()
+            size = len(plain.compress(part))
+            saved = size - len(wording.compressor.compress(part))
+            found.append((-saved, len(missing) + len(added), first, end, wording.license, saved / size, missing, added))
+    out, taken = [], np.zeros(len(words), bool)
+    for *_, first, end, name, saved, missing, added in sorted(found):
+        if not taken[first:end].any():
+            taken[first:end] = True
+            start, stop = places[first][0], places[end - 1][1]
+            stop += len(re.match(r"[^\w\s]*", text[stop:stop + 9])[0])
+            out.append((start, {"license": name, "saved": saved, "missing": missing, "added": added, "notice": text[start:stop]}))
+    out.sort(key=lambda notice: notice[0])
+    line = before = 0
+    for start, notice in out:
+        line += text.count("\n", before, start)
+        before = start
+        notice |= {"line": line, "at": start - text.rfind("\n", 0, start) - 1}
+    return [notice for _, notice in out]
+
+
+def passages(wording: Wording, words: list[str], codes: np.ndarray, numbers: dict[str, int],
+             most_changes: float) -> list[tuple[int, int, list[str], list[str]]]:
+    """Passages close to a wording that don't overlap, the closest first: begin, end, missing and added words."""
+    most = int(most_changes * wording.size)
+    begins = np.arange(len(codes))
+    ends = np.minimum(begins + wording.size + most, len(codes))
+
+    def within(hits: np.ndarray) -> np.ndarray:
+        total = np.concatenate([[0], np.cumsum(hits)])
+        return total[ends] - total[begins]
+
+    own = np.zeros(len(numbers) + 1, bool)
+    own[[numbers[word] for word in wording.words]] = True
+    possible = own[codes] & (within(own[codes]) >= wording.size - most)
+    if not possible.any():
+        return []
+    common = sum(np.minimum(within(codes == numbers[word]), times) for word, times in wording.words.items())
+    close = []
+    for first in np.flatnonzero(possible & (common >= wording.size - most)).tolist():
+        left, changes, best = wording.words.copy(), wording.size, (most + 1, 0)
+        for at in range(first, int(ends[first])):
+            wanted = left[words[at]] > 0
+            left[words[at]] -= 1
+            changes += -1 if wanted else 1
+            best = min(best, (changes, at + 1))
+        if best[0] <= most:
+            close.append((best[0], first, best[1]))
+    out, taken = [], np.zeros(len(words), bool)
+    for _, first, end in sorted(close):
+        if taken[first:end].any():
+            continue
+        passage = Counter(words[first:end])
+        missing, added = (list(rest.elements()) for rest in (wording.words - passage, passage - wording.words))
+        if not any(NAMES.search(word) for word in missing + added):
+            taken[first:end] = True
+            out.append((first, end, missing, added))
+    return out

@@ -1,5 +1,6 @@
 import random
 import re
+import textwrap
 from collections import Counter, defaultdict
 
 import pytest
@@ -174,6 +175,19 @@ def test_license_notices(spark, odd_docs):
     assert got == {i: want for i, _, want in rows if want}
 
 
+def wrapped(text, mark, width=50):
+    return "\n".join(f"{mark} {line}" for line in textwrap.wrap(text, width))
+
+
+@pytest.mark.parametrize("mark", ["", "#", " *", "//", "--", "REM"])
+def test_license_notices_over_several_lines(spark, mark):
+    """Every wording as a comment of a source file made up for the test."""
+    rows = [(i, f"{mark} tool.x\n{mark}\n{wrapped(text, mark)}\n{mark}\nx = 1", name)
+            for i, (name, text) in enumerate((n, t) for n, texts in NOTICES.items() for t in texts)]
+    got = [(r.doc_id, r.line, r.license) for r in scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, want string")).collect()]
+    assert sorted(got) == [(i, 2, name) for i, _, name in rows]
+
+
 def test_jobs_over_tables(spark, folders):
     import hashlib
 
