@@ -22,6 +22,9 @@ NOTICES = {
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License.',
+        "Licensed under either of Apache License, Version 2.0",
+        "and the Apache License, Version 2.0",
+        "or the Apache License, Version 2.0",
     ],
     "BSD-3-Clause": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
@@ -60,6 +63,9 @@ NOTICES = {
     "MIT": [
         "Released under the MIT License.",
         "Licensed under the MIT License.",
+        "and the MIT License",
+        "or the MIT License",
+        "or MIT license at your option",
         'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software")',
     ],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],

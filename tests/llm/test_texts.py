@@ -188,6 +188,20 @@ def test_license_notices_over_several_lines(spark, mark):
     assert sorted(got) == [(i, 2, name) for i, _, name in rows]
 
 
+def test_all_license_notices_of_a_line(spark):
+    """Lines with several notices, made up for the test."""
+    apache, mit, gpl = NOTICES["Apache-2.0"][0], NOTICES["MIT"][0], NOTICES["GPL-3.0"][0]
+    rows = [(1, f"{mit} {apache}"), (2, "word " * 900 + mit + " word" * 900 + f" {gpl} " + "word " * 900 + mit),
+            (3, "Licensed under either of Apache License, Version 2.0 or MIT license at your option."),
+            (4, "Dual licensed under the MIT License and the Apache License, Version 2.0."),
+            (5, "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.")]
+    found = defaultdict(list)
+    for r in sorted(scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect(), key=lambda r: (r.doc_id, r.at)):
+        found[r.doc_id].append(r.license)
+        assert r.line == 0 and dict(rows)[r.doc_id][r.at:].startswith(r.notice)
+    assert found == {1: ["MIT", "Apache-2.0"], 2: ["MIT", "GPL-3.0", "MIT"], 3: ["Apache-2.0", "MIT"], 4: ["MIT", "Apache-2.0"]}
+
+
 def test_jobs_over_tables(spark, folders):
     import hashlib
 
