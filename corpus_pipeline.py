@@ -21,8 +21,8 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop lines that ten or more documents share, but for the first of each."""
-    kept = drop_repeated_lines(docs, min_docs=10, keep_first=True).select(docs.columns)
+    """Drop lines that ten or more documents share, and those of over 50 words that two share, but for the first of each."""
+    kept = drop_repeated_lines(docs, min_docs=10, keep_first=True, long_words=50).select(docs.columns)
     return kept.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.bloom import build_filters, filter_size, maybe_in
-from tessera.llm.frames import LOWER, SPACES, UPPER, stored
+from tessera.llm.frames import LOWER, SPACES, UPPER, WORD, stored
 
 
 def line_key(line: Column) -> Column:
@@ -16,13 +16,14 @@ def line_key(line: Column) -> Column:
 
 
 def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1, keep_first: bool = False,
-                        text: str = "text", key: str = "doc_id") -> DataFrame:
+                        text: str = "text", key: str = "doc_id", long_words: int | None = None) -> DataFrame:
     """``docs`` without the lines found in ``min_docs`` documents or more, and with two counts.
 
     ``n_lines`` counts the lines before and ``n_dropped`` those that went.  Lines are what
     newlines separate; a null or empty text is one empty line.  Lines whose key has under
     ``min_length`` characters always stay.  With ``keep_first``, a repeated line stays where
-    it occurs first, in the document with the smallest key.
+    it occurs first, in the document with the smallest key.  Lines of more than ``long_words`` words, if
+    given, go from the second document on: such passages are copied, where short lines may recur by chance.
 
     Two Bloom filters over the lines' hashes tell which lines occur at all and which may occur
     twice.  Only the latter are shuffled, as digests, to count their documents exactly.
@@ -40,13 +41,18 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1
     total = docs.agg(F.sum(F.size(lines))).first()[0] or 0
     once, twice = build_filters(found.select(F.xxhash64("line").alias("hash")), filter_size(total))
     seen = docs.sparkSession.sparkContext.broadcast(twice if min_docs > 1 else once)
+    enough = F.lit(min_docs)
+    if long_words is not None:
+        enough = F.when(F.regexp_count("line", F.lit(WORD)) > long_words, min(2, min_docs)).otherwise(min_docs)
     suspected = F.arrow_udf(lambda h: pa.array(maybe_in(h.to_numpy(), seen.value)), "boolean")
-    suspects = found.where(suspected(F.xxhash64("line"))).select("doc", "body", "at", F.unhex(F.sha2("line", 256)).alias("line"))
+    suspects = found.where(suspected(F.xxhash64("line"))).select(
+        "doc", "body", "at", F.unhex(F.sha2("line", 256)).alias("line"), enough.alias("enough"))
     suspects = stored(suspects, "suspected-lines")
 
     repeated = suspects.groupBy("line").agg(
-        F.count_distinct(F.struct("doc")).alias("docs"), F.min(F.struct("doc", "body", "at")).alias("first"))
-    dropped = suspects.join(repeated.where(F.col("docs") >= min_docs), "line")
+        F.count_distinct(F.struct("doc")).alias("docs"), F.min(F.struct("doc", "body", "at")).alias("first"),
+        F.first("enough").alias("enough"))
+    dropped = suspects.drop("enough").join(repeated.where(F.col("docs") >= F.col("enough")), "line")
     if keep_first:
         dropped = dropped.where(~F.struct("doc", "body", "at").eqNullSafe(F.col("first")))
     dropped = dropped.groupBy(F.col("doc").alias("__doc"), F.col("body").alias("__body")).agg(F.collect_set("at").alias("__dropped"))

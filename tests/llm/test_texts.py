@@ -4,7 +4,9 @@ import textwrap
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import jobs
 from tessera.llm.licenses import NOTICES, scan_licenses
 from tessera.llm.line_dedup import drop_repeated_lines
@@ -112,6 +114,14 @@ def test_first_of_repeated_lines_can_stay(spark):
     assert got == {1: "A \nc", 2: "d", 3: "b"}
 
 
+def test_long_lines_go_from_the_second_document_on(spark):
+    passage = " ".join(f"w{i}" for i in range(51))
+    docs = spark.createDataFrame([(1, f"a\n{passage}"), (2, f"{passage.upper()} \nb\na"), (3, passage[:-4]), (4, passage[:-4])],
+                                 "doc_id long, text string")
+    got = {r.doc_id: r.text for r in corpus_pipeline.without_repeated_lines(spark, docs.withColumn("n_chars", F.lit(0)), "").collect()}
+    assert got == {1: f"a\n{passage}", 2: "b\na", 3: passage[:-4], 4: passage[:-4]}
+
+
 def test_targets_stop_at_twice_the_size():
     got = targets({"b": 100, None: 10, "a": 30})
     assert got[None] == 20 and got["a"] == 60 and got["b"] == pytest.approx(210 - 80)
