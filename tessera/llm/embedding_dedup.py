@@ -101,9 +101,9 @@ def link_vectors(vectors: DataFrame, least: float = 0.9, probes: int = 8, sample
     filed = filed.withColumn("list", F.col("near")[0])
     sizes = filed.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     block = lambda salt: F.pmod(F.xxhash64("id", F.lit(salt)), F.col("blocks"))
-    held = filed.join(sizes, "list").withColumn("block", block(1)).select("id", "vector", "code", "missed", "list", "block")
+    held = filed.join(sizes, "list").withColumn("block", block(1)).select("id", "vector", "code", "missed", "near", "list", "block")
     # Who looks into a list is cut into blocks as well, each of which meets all blocks of the list.
-    asking = filed.select("id", "vector", F.explode("near").alias("list"))
+    asking = filed.select("id", "vector", F.col("list").alias("home"), F.explode("near").alias("list"))
     wide = asking.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     asking = asking.join(wide, "list").withColumn("side", block(2)).drop("blocks").join(sizes, "list")
     asking = asking.withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).drop("blocks")
@@ -133,7 +133,10 @@ def padded(points: np.ndarray, book: Codebook) -> np.ndarray:
 
 
 def compare_blocks(mine: pa.Table, theirs: pa.Table, book: Codebook, least: float) -> pa.Table:
-    """For each vector with links between two blocks: how many, and the smallest key linked to it here."""
+    """For each vector with links between two blocks: how many, and the smallest key linked to it here.
+
+    Two vectors that look into each other's lists meet twice; they link where the one with the smaller key asks.
+    """
     none = pa.table({c: pa.array([], pa.int64()) for c in ("id", "links", "root")})
     if not len(mine) or not len(theirs):
         return none
@@ -141,6 +144,7 @@ def compare_blocks(mine: pa.Table, theirs: pa.Table, book: Codebook, least: floa
     width = max(len(mine["vector"][0]), len(theirs["vector"][0]))
     points, asked = unit(matrix(mine["vector"], width)), unit(matrix(theirs["vector"], width))
     points, asked = (np.pad(p, ((0, 0), (0, max(points.shape[1], asked.shape[1]) - p.shape[1]))) for p in (points, asked))
+    near_lists, home = mine["near"].combine_chunks().flatten().to_numpy().reshape(len(mine), -1), theirs["home"].to_numpy()
     reach = least - mine["missed"].to_numpy() - 1e-9
     codes = np.frombuffer(b"".join(mine["code"].to_pylist()), np.uint8).reshape(-1, PARTS)
     parts = padded(asked, book).reshape(len(asked), PARTS, -1)
@@ -156,12 +160,14 @@ def compare_blocks(mine: pa.Table, theirs: pa.Table, book: Codebook, least: floa
         for k in range(0, len(q), 1 << 16):
             x, y = q[k:k + (1 << 16)] + first, p[k:k + (1 << 16)]
             near = (np.einsum("ij,ij->i", asked[x], points[y]) >= least) & (own[x] != ids[y])
-            a.append(x[near])
-            b.append(y[near])
+            x, y = x[near], y[near]
+            once = (own[x] < ids[y]) | (near_lists[y] != home[x, None]).all(axis=1)
+            a.append(x[once])
+            b.append(y[once])
     a, b = np.concatenate([*a, np.zeros(0, int)]), np.concatenate([*b, np.zeros(0, int)])
     if not len(a):
         return none
-    count = np.bincount(a, minlength=len(own))
+    count, there_count = np.bincount(a, minlength=len(own)), np.bincount(b, minlength=len(ids))
     # Smallest key of each group in this pair of blocks: keys travel along links until nothing changes.
     root, there = own.copy(), ids.copy()
     while True:
@@ -170,7 +176,7 @@ def compare_blocks(mine: pa.Table, theirs: pa.Table, book: Codebook, least: floa
         np.minimum.at(root, a, there[b])
         if (before[0] == root).all() and (before[1] == there).all():
             break
-    linked = np.unique(b)
+    linked = there_count > 0
     return pa.table({"id": np.concatenate([own[count > 0], ids[linked]]),
-                     "links": np.concatenate([count[count > 0], np.zeros(len(linked), np.int64)]),
+                     "links": np.concatenate([count[count > 0], there_count[linked]]),
                      "root": np.concatenate([root[count > 0], there[linked]])})

@@ -85,6 +85,8 @@ def test_similar_vectors_without_clusters(spark):
     points = np.concatenate([first, cosine * first + np.sqrt(1 - cosine ** 2) * aside])
     rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>")
     found = {r.vec_id: r.component_id for r in link_vectors(rows).collect()}
+    links = {r.vec_id: r.n_links for r in link_vectors(rows, probes=2).collect()}
+    assert all(links[i] == links[i + len(first)] <= 1 for i in range(len(first)))
     for kind in (0, 1):
         assert np.mean([found[i + len(first)] == i for i in range(kind, len(first), 2)]) >= 0.95
 
