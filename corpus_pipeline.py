@@ -27,10 +27,14 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies; rows that share a key stay or go together."""
-    groups = link_similar(docs, width=5, percent=80)
-    copies = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "near-copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies: the one with the smallest key, if any has one."""
+    # Keys can be missing or repeated, so rows get numbers; they are stored, as a second pass could number them otherwise.
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = link_similar(rows, width=5, percent=80, key="__row").select("__row", "component_id")
+    groups = stored(groups.join(rows.select("__row", "doc_id"), "__row"), "near-copies")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"))
+    copies = groups.join(first.select("first.__row"), "__row", "left_anti").select("__row")
+    return rows.join(copies, "__row", "left_anti").select(docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

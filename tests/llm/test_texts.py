@@ -122,6 +122,14 @@ def test_long_lines_go_from_the_second_document_on(spark):
     assert got == {1: f"a\n{passage}", 2: "b\na", 3: passage[:-4], 4: passage[:-4]}
 
 
+def test_one_of_each_group_of_near_copies_stays(spark):
+    text = " ".join(f"w{i}" for i in range(90))
+    rows = [(7, text), (7, text), (None, text + " x"), (3, text + " y"), (None, "other " * 9), (None, "other " * 9), (9, ""), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = corpus_pipeline.without_near_copies(spark, docs, "").collect()
+    assert Counter(map(tuple, got)) == Counter([(3, text + " y"), (None, "other " * 9), (9, ""), (9, None)])
+
+
 def test_targets_stop_at_twice_the_size():
     got = targets({"b": 100, None: 10, "a": 30})
     assert got[None] == 20 and got["a"] == 60 and got["b"] == pytest.approx(210 - 80)
