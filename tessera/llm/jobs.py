@@ -9,6 +9,7 @@ from tessera.llm import bpe, quality
 from tessera.llm.embedding_dedup import link_vectors
 from tessera.llm.licenses import scan_licenses
 from tessera.llm.line_dedup import drop_repeated_lines
+from tessera.llm.main_text import extract_main_text
 from tessera.llm.mixing import mix_sources
 from tessera.llm.similarity_join import link_similar
 from tessera.llm.token_counts import count_tokens
@@ -90,3 +91,9 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words the mix of sources takes from each document."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "source")
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length."""
+    pages = extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
