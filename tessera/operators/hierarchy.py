@@ -82,8 +82,11 @@ def assign_spot(files_with_path: DataFrame, spot_map: DataFrame, path_col: str =
     A spot map that is provably small is broadcast once for each depth that roots have,
     and the path's beginning of that depth is looked up, so the rows stay where they are.
     For a larger one, the lookup runs on distinct parent directories, plus an exact match
-    of the whole path, and the result is joined back on the parent.
+    of the whole path, and the result is joined back on the parent.  The root '/' owns
+    nothing; of spots that share a root, the first by name counts.
     """
+    roots = spot_map.where(~F.col("root").isin("", "/"))
+    spot_map = roots.groupBy("root").agg(F.min("spot").alias("spot"))
     if provably_small(spot_map):
         return _spot_by_depth(files_with_path, spot_map, path_col)
     parent = F.regexp_extract(F.col(path_col), r"^(?s)(.*)/", 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.times import instant
 from tessera.schema import INFO_TYPE, SCENE_DOC_DDL
 
 # Times are read as text first: the string-to-timestamp cast accepts partial
@@ -20,8 +21,8 @@ def typed_temporal(temporal: Column) -> Column:
     return F.when(
         temporal.isNotNull(),
         F.struct(
-            temporal["start_time"].try_cast("timestamp").alias("start_time"),
-            temporal["end_time"].try_cast("timestamp").alias("end_time"),
+            instant(temporal["start_time"], partial=True).alias("start_time"),
+            instant(temporal["end_time"], partial=True).alias("end_time"),
         ),
     )
 

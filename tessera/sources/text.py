@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.paths import clean_line
+from tessera.functions.times import instant
 from tessera.session import bounded_broadcast
 
 # The spot map's test spot, never a real storage unit.
@@ -31,8 +32,8 @@ class Parsed(NamedTuple):
     rejects: DataFrame
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw lines of text files as (log_name, line_no, line).
+def read_text_lines(spark: SparkSession, path: str | list[str], *more: Column) -> DataFrame:
+    """Raw lines of text files as (log_name, line_no, line) and ``more`` columns of the file's metadata.
 
     ``line_no`` increases with the line order of each file (it is not dense):
     the byte offset where the line's split starts plus the row's position in
@@ -46,23 +47,23 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return raw.select(
         F.col("_metadata.file_name").alias("log_name"),
         (F.col("_metadata.file_block_start") + row_in_task).alias("line_no"),
-        F.col("value").alias("line"),
+        F.col("value").alias("line"), *more,
     )
 
 
 def read_spot_map(lines: DataFrame, separator: str = r"\s+") -> Parsed:
     """Spot map lines (line_no, line) -> one (spot, root, line_no) per spot.
 
-    Lines are trimmed; blank lines are skipped; the rest must split at ``separator``
-    (white space, or ``=`` for files of ``spot=root`` lines) into exactly spot and root.  The excluded test spot is dropped and the latest
-    line of a repeated spot wins.
+    Lines are trimmed; blank lines are skipped; the rest must split at white space into
+    exactly spot and root, or at the first ``=`` if that is the ``separator``.  The excluded
+    test spot is dropped and the latest line of a repeated spot wins.
     """
     trimmed = lines.select(
         F.col("line_no").cast("int").alias("line_no"),
         F.col("line"),
         F.regexp_replace(F.col("line"), r"^\s+|\s+$", "").alias("text"),
     ).where(F.col("text") != "")
-    fields = trimmed.withColumn("fields", F.split("text", separator))
+    fields = trimmed.withColumn("fields", F.split("text", separator, 2 if separator == "=" else -1))
     good = F.size("fields") == 2
     parsed = (
         fields.where(good)
@@ -79,44 +80,46 @@ def read_spot_map(lines: DataFrame, separator: str = r"\s+") -> Parsed:
 PUSHED_NAMES = 1000
 
 
-def read_manifest_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_manifest_files(spark: SparkSession, folder: str, newest: int = 1) -> DataFrame:
     """Manifest lines (spot, log_name, line_no, line) from ``<folder>/<spot>/checkm.<date>``.
 
-    Files are listed first, and only the one with the greatest name of each spot is opened.
+    Files are listed first, and only the ``newest`` by name of each spot are opened.
     """
     listed = spark.read.format("binaryFile").option("pathGlobFilter", "checkm.*").load(f"{folder}/*").select("path")
     spot, name = F.element_at(F.split("path", "/"), -2), F.element_at(F.split("path", "/"), -1)
-    newest = listed.groupBy(spot.alias("spot")).agg(F.max_by("path", name).alias("path"))
-    paths = [r["path"] for r in newest.collect()]
-    lines = spark.read.option("wholetext", True).text(paths).withColumn("path", F.input_file_name())
-    return lines.select(
-        spot.alias("spot"), name.alias("log_name"), F.posexplode(F.split("value", "\r?\n")).alias("at", "line")
-    ).select("spot", "log_name", F.col("at").cast("bigint").alias("line_no"), "line")
+    chosen = newest_logs(listed.select(spot.alias("spot"), name.alias("log_name")), newest)
+    paths = [f"{folder}/{r['spot']}/{r['log_name']}" for r in chosen.collect()]
+    lines = read_text_lines(spark, paths, F.element_at(F.split("_metadata.file_path", "/"), -2).alias("spot"))
+    return lines.select("spot", "log_name", "line_no", "line")
 
 
-def newest_logs(lines: DataFrame, key: str = "spot") -> DataFrame:
-    """Per key, the log whose name is greatest in binary order."""
-    return lines.select(key, "log_name").groupBy(key).agg(F.max("log_name").alias("log_name"))
+def newest_logs(lines: DataFrame, n: int = 1) -> DataFrame:
+    """(spot, log_name): per spot, the ``n`` logs whose names are greatest in binary order."""
+    names = lines.select("spot", "log_name").groupBy("spot").agg(F.sort_array(F.collect_set("log_name"), asc=False).alias("names"))
+    return names.select("spot", F.explode(F.slice("names", 1, n)).alias("log_name"))
 
 
-def read_manifests(lines: DataFrame, spot_map: DataFrame) -> Parsed:
-    """Checksum manifest lines (spot, log_name, line_no, line) -> one checksum per path.
-
-    Only each spot's newest log is read.  '#' lines are comments; other lines must
-    hold five '|'-separated fields relpath, algorithm, md5, size, mtime.  The
-    path is the spot's root plus relpath; spots missing from the map give no rows.
-    Within a log the latest line of a repeated path wins.
-    """
-    # One newest log per spot: broadcast behind a bounded count, so a spot
+def lines_of_logs(lines: DataFrame, logs: DataFrame) -> DataFrame:
+    """The lines of some logs (spot, log_name)."""
+    # A few logs a spot: broadcast behind a bounded count, so a spot
     # holding most of the lines is never gathered into one join task.
-    newest = newest_logs(lines)
     # Names are dates that spots share: a short list of them is pushed to the scan.
-    names = [r["log_name"] for r in newest.select("log_name").distinct().limit(PUSHED_NAMES + 1).collect()]
+    names = [r["log_name"] for r in logs.select("log_name").distinct().limit(PUSHED_NAMES + 1).collect()]
     if len(names) <= PUSHED_NAMES:
         lines = lines.where(F.col("log_name").isin(names))
-    current = lines.join(bounded_broadcast(newest), ["spot", "log_name"], "left_semi")
-    body = current.where(~F.col("line").startswith("#"))
-    fields = body.withColumn("fields", F.split(F.trim(F.col("line")), r"\|"))
+    return lines.join(bounded_broadcast(logs), ["spot", "log_name"], "left_semi")
+
+
+def parse_manifests(lines: DataFrame, spot_map: DataFrame) -> Parsed:
+    """Checksum manifest lines (spot, log_name, line_no, line) -> one entry per log and path.
+
+    '#' lines are comments; other lines are trimmed and must hold five '|'-separated fields
+    relpath, algorithm, md5, size, mtime.  The path is the spot's root plus relpath; spots
+    missing from the map give no rows.  Within a log the latest line of a repeated path wins.
+    """
+    body = lines.where(~F.col("line").startswith("#"))
+    trimmed = F.regexp_replace("line", r"^\s+|\s+$", "")
+    fields = body.withColumn("fields", F.split(trimmed, r"\|"))
     good = F.col("line").contains("|") & (F.size("fields") == 5)
     rejects = fields.where(~good).select(
         "spot", "log_name", "line_no", "line",
@@ -130,18 +133,23 @@ def read_manifests(lines: DataFrame, spot_map: DataFrame) -> Parsed:
         F.get("fields", 1).alias("algorithm"),
         F.get("fields", 2).alias("md5"),
         F.when(size_text.rlike(r"^[+-]?[0-9]+$"), size_text.try_cast("bigint")).alias("size"),
-        F.get("fields", 4).try_cast("timestamp").alias("mtime"),
+        instant(F.get("fields", 4)).alias("mtime"),
     )
     roots = spot_map.select("spot", "root")
     located = entries.join(bounded_broadcast(roots), "spot").withColumn(
         "path", F.concat(F.col("root"), F.lit("/"), F.col("relpath"))
     )
-    latest = located.groupBy("spot", "path").agg(
-        F.max_by(F.struct("log_name", "algorithm", "md5", "size", "mtime"), "line_no").alias("w")
-    ).select("spot", "w.log_name", "path", "w.algorithm", "w.md5", "w.size", "w.mtime")
+    latest = located.groupBy("spot", "log_name", "path").agg(
+        F.max_by(F.struct("algorithm", "md5", "size", "mtime"), "line_no").alias("w")
+    ).select("spot", "log_name", "path", "w.algorithm", "w.md5", "w.size", "w.mtime")
     return Parsed(latest, rejects)
 
 
+def read_manifests(lines: DataFrame, spot_map: DataFrame) -> Parsed:
+    """Each spot's newest checksum manifest, parsed as ``parse_manifests`` does."""
+    return parse_manifests(lines_of_logs(lines, newest_logs(lines)), spot_map)
+
+
 def read_deposit_logs(lines: DataFrame) -> Parsed:
     """Deposit log lines (log_name, line_no, line) -> events.
 
