@@ -9,10 +9,12 @@ deduplicated before they reach a shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.paths import ancestors, storage_spot, storage_suffix
+from tessera.functions.paths import ancestors, parent_text, storage_spot, storage_suffix
 from tessera.session import bounded_broadcast, provably_small
 
 # Links followed before a path counts as unresolved (a cycle).
@@ -101,52 +103,71 @@ def assign_spot(files_with_path: DataFrame, spot_map: DataFrame, path_col: str =
     return joined.withColumn("spot", spot).drop("__parent", "__pspot", "__plen", "__xspot")
 
 
+def _follow(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Rows (path, current, hops) after their shallowest link ancestor-or-self is replaced by where ``links`` lead.
+
+    ``links`` has link_path, final, hops and any further columns, which the rows gain; they are NULL
+    where ``current`` meets no link.
+    """
+    more = [c for c in links.columns if c not in ("link_path", "final", "hops")]
+    target = links.select(F.col("link_path").alias("ancestor"), F.struct("ancestor", "final", "hops", *more).alias("__to"))
+    steps = rows.select("path", "current", F.inline(ancestors("current", True))).join(bounded_broadcast(target), "ancestor")
+    steps = steps.groupBy("path").agg(F.min_by("__to", "level").alias("__to"))
+    moved = rows.join(steps, "path", "left")
+    rest = F.expr("substring(current, length(__to.ancestor) + 1)")
+    return moved.select(
+        "path", F.when(F.col("__to").isNotNull(), F.concat("__to.final", rest)).otherwise(F.col("current")).alias("current"),
+        (F.col("hops") + F.coalesce("__to.hops", F.lit(0))).alias("hops"), F.col("__to").isNotNull().alias("moved"),
+        *[F.col(f"__to.{c}").alias(c) for c in more])
+
+
+def close_links(links: DataFrame, max_hops: int = MAX_LINK_HOPS) -> DataFrame:
+    """(link_path, final, hops, goes_on) for every link: where it leads in the end, and after how many links.
+
+    Each round replaces a link's target by where that target has led so far, so that chains halve:
+    the number of rounds grows with the logarithm of ``max_hops``.  A link that goes round in a
+    cycle has more than ``max_hops`` hops.  ``goes_on`` tells that other links lie below the end, so that a
+    path through this link may have to follow one of them next.
+    """
+    state = links.groupBy("link_path").agg(F.min("target").alias("final")).withColumn("hops", F.lit(1))
+    state = state.checkpoint(eager=True)
+    while True:
+        rows = state.select(F.col("link_path").alias("path"), F.col("final").alias("current"), "hops")
+        active = rows.where(F.col("hops") <= max_hops)
+        after = _follow(active, state).unionByName(rows.where(F.col("hops") > max_hops).withColumn("moved", F.lit(False)))
+        after = after.checkpoint(eager=True)
+        state = after.select(F.col("path").alias("link_path"), F.col("current").alias("final"), F.least("hops", F.lit(max_hops + 1)).alias("hops"))
+        if after.where("moved").isEmpty():
+            break
+    above = state.select(F.inline(ancestors("link_path", False))).select(F.col("ancestor").alias("final")).distinct()
+    return state.join(above.withColumn("goes_on", F.lit(True)), "final", "left").select(
+        "link_path", "final", "hops", F.coalesce("goes_on", F.lit(False)).alias("goes_on"))
+
+
 def resolve_links(paths: DataFrame, links: DataFrame, path_col: str = "path", max_hops: int = MAX_LINK_HOPS) -> DataFrame:
     """Resolve each distinct path through symbolic links.
 
-    Each step replaces the shallowest ancestor-or-self that is a link by its target,
-    keeping the rest of the path.  Paths still changing after ``max_hops`` steps are
-    unresolved (cycles).  Returns (path, storage_path, hops, unresolved).
+    Each hop replaces the shallowest ancestor-or-self that is a link by its target,
+    keeping the rest of the path.  Paths that take more than ``max_hops`` hops are
+    unresolved (cycles); their hops are ``max_hops`` + 1.  Returns (path, storage_path, hops, unresolved).
 
-    Only the still-active paths go round the loop; the loop state is checkpointed
-    to the shared checkpoint folder each step so the plan stays short.
+    The links are closed first, so that paths meet them in one join, whatever the length of chains
+    and cycles.  Only paths that reach a directory with further links below it are looked at again.
     """
-    link_tab = bounded_broadcast(
-        links.select(F.col("link_path").alias("__root"), F.col("target").alias("__target")).distinct()
-    )
+    closed = close_links(links, max_hops).checkpoint(eager=True)
     start = paths.select(F.col(path_col).alias("path")).where(F.col("path").isNotNull()).distinct()
-    state = start.select("path", F.col("path").alias("current"), F.lit(0).alias("hops"))
-    done = None
-    hop = 0
-    while True:
-        candidates = state.select("path", "current", "hops", F.inline(ancestors("current", True)))
-        hits = candidates.join(link_tab, F.col("ancestor") == F.col("__root"))
-        step = hits.groupBy("path").agg(
-            F.min_by(F.struct("ancestor", "__target"), "level").alias("w")
-        )
-        moved = state.join(step, "path", "left")
-        replaced = F.concat(F.col("w.__target"), F.expr("substring(current, length(w.ancestor) + 1)"))
-        nxt = moved.select(
-            "path",
-            F.when(F.col("w").isNotNull(), replaced).otherwise(F.col("current")).alias("current"),
-            (F.col("hops") + F.when(F.col("w").isNotNull(), 1).otherwise(0)).alias("hops"),
-            F.col("w").isNotNull().alias("moved"),
-        ).checkpoint(eager=True)
-        settled = nxt.where(~F.col("moved")).select("path", "current", "hops")
-        done = settled if done is None else done.unionByName(settled)
-        state = nxt.where(F.col("moved")).select("path", "current", "hops")
-        hop += 1
-        if hop > max_hops or state.isEmpty():
-            break
-    resolved = done.select(
-        "path", F.col("current").alias("storage_path"), F.col("hops").cast("int").alias("hops"),
-        F.lit(False).alias("unresolved"),
-    )
-    cyclic = state.select(
-        "path", F.lit(None).cast("string").alias("storage_path"), F.col("hops").cast("int").alias("hops"),
-        F.lit(True).alias("unresolved"),
-    )
-    return resolved.unionByName(cyclic)
+    done = _follow(start.select("path", F.col("path").alias("current"), F.lit(0).alias("hops")), closed)
+    if not closed.where("goes_on").isEmpty():
+        state, settled = done.checkpoint(eager=True), []
+        again = F.coalesce(F.col("goes_on"), F.lit(False)) & (F.col("hops") <= max_hops)
+        while not state.where(again).isEmpty():
+            settled.append(state.where(~again))
+            state = _follow(state.where(again).select("path", "current", "hops"), closed).checkpoint(eager=True)
+        done = reduce(DataFrame.unionByName, settled, state)
+    lost = F.col("hops") > max_hops
+    return done.select(
+        "path", F.when(~lost, F.col("current")).alias("storage_path"),
+        F.least("hops", F.lit(max_hops + 1)).cast("int").alias("hops"), lost.alias("unresolved"))
 
 
 def split_storage_paths(paths: DataFrame, path_col: str = "storage_path") -> DataFrame:
@@ -177,3 +198,11 @@ def flag_canonical_paths(paths: DataFrame, links: DataFrame, spot_map: DataFrame
     return joined.select(
         "path", "archive_path", F.coalesce(F.col("archive_path") == F.col("path"), F.lit(False)).alias("canonical")
     )
+
+
+def directories_of(listing: DataFrame, links: DataFrame) -> DataFrame:
+    """The distinct proper ancestors, but '/', of listed paths and links, and the links themselves."""
+    parents = listing.select(parent_text("path").alias("path")).distinct()
+    found = parents.select(F.inline(ancestors("path", True))).select(F.col("ancestor").alias("path"))
+    linked = links.select(F.inline(ancestors("path", True))).select(F.col("ancestor").alias("path"))
+    return found.unionByName(linked).where(F.col("path") != "/").distinct()

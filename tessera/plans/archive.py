@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera import sinks
-from tessera.operators import archive
+from tessera.functions.paths import base_name, path_id
+from tessera.operators import archive, hierarchy
+from tessera.operators.records import nearest_records
 from tessera.plans import inputs
 from tessera.session import table, work_path
 from tessera.sources import text
@@ -46,6 +48,27 @@ def build_file_catalogue(spark: SparkSession, spots: str, manifests: str, listin
     return sinks.read_table(spark, f"{target}/catalogue")
 
 
+def build_directory_catalogue(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
+    """A new directory catalogue of the whole archive, links included, written as a table.
+
+    Each directory has its archive path, reached through links, and the record of that path; so a link
+    carries the record of the original.  Links that lead nowhere in the archive are left out.
+    """
+    links, spot_map = inputs.link_map(spark, base), inputs.spot_map(spark, base)
+    flagged = hierarchy.flag_canonical_paths(links.select(F.col("link_path").alias("path")), links, spot_map)
+    dirs = hierarchy.directories_of(inputs.listed_paths(spark, base), flagged.where(F.col("archive_path").isNotNull()))
+    located = hierarchy.flag_canonical_paths(dirs, links, spot_map)
+    located = located.select("path", F.coalesce("archive_path", "path").alias("archive_path"))
+    found = nearest_records(located, inputs.record_map(spark, base), "archive_path").withColumnRenamed("path", "archive_path")
+    rows = located.join(found, "archive_path", "left").select(
+        path_id("path").alias("id"), "path", "archive_path", base_name("path").alias("dir"),
+        (F.size(F.split("path", "/")) - 1).alias("depth"), (F.col("archive_path") != F.col("path")).alias("link"),
+        F.lit("dir").alias("type"), "title", "url", "record_type")
+    target = f"{out_dir or work_path(spark, 'directory-catalogue')}/catalogue"
+    sinks.write_table(rows, target)
+    return sinks.read_table(spark, target)
+
+
 def plan_catalogue_changes(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """The changes that bring the file catalogue in line with listings, manifests and tape, written as a table."""
     tape = inputs.tape_files(spark, base)

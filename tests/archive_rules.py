@@ -61,3 +61,26 @@ def manifests(folder, newest):
                     size = int(fields[3]) if re.fullmatch(r"[+-]?[0-9]+", fields[3]) else None
                     found[f"{spots[spot]}/{fields[0]}"] = (fields[1], fields[2], size, instant(fields[4]))
     return out
+
+
+EVENT = re.compile(r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}):(.+?):([A-Z_]+):(\d+):(.*)", re.DOTALL)
+
+
+def deposit_events(lines):
+    """(ts, log_name, line_no, path, action, size) of every event line."""
+    out = []
+    for r in lines:
+        if found := EVENT.fullmatch(r["line"].rstrip(SPACE)):
+            try:
+                ts = dt.datetime.strptime(found[1], "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                continue
+            out.append((ts, r["log_name"], r["line_no"], found[2], found[3], int(found[4])))
+    return out
+
+
+def finished_logs(lines):
+    """The lines of the main stream's logs but its newest."""
+    names = [r["log_name"] for r in lines if r["log_name"].split(".")[0] == "deposit_ingest1"]
+    newest = max(names, key=str.encode, default=None)
+    return [r for r in lines if r["log_name"] in set(names) - {newest}]
