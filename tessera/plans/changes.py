@@ -13,6 +13,7 @@ from tessera.operators import changes as ch
 from tessera.plans import inputs
 from tessera.schema import flatten_info, info_struct
 from tessera.session import table, work_path
+from tessera.sinks import parts
 
 
 def replace_documents(spark: SparkSession, base: str) -> DataFrame:
@@ -157,3 +158,9 @@ def scan_catalog(spark: SparkSession, base: str, loc: str = "on_disk") -> DataFr
         "id", F.col("info.name").alias("name"), F.col("info.directory").alias("directory"),
         F.col("info.size").alias("size"), F.col("info.md5").alias("md5"),
     )
+
+
+def update_stored_catalogue(spark: SparkSession, base: str, n: int = 2, out_dir: str | None = None) -> DataFrame:
+    """Store the file catalogue in parts, apply the batch to the parts it touches, and report each part's changes."""
+    root = parts.create_store(inputs.file_docs(spark, base), out_dir or work_path(spark, "stored-catalogue"), n)
+    return parts.update_store(spark, root, inputs.doc_changes(spark, base), n)
