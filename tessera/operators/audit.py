@@ -145,6 +145,26 @@ def spot_counts(marked: DataFrame) -> DataFrame:
     )
 
 
+def spot_findings(paths: DataFrame, files: DataFrame) -> DataFrame:
+    """(spot, path, n_lines, n): per listed spot one row for every missing path, and one with path NULL for all others.
+
+    ``n_lines`` tells how often a missing path is listed, ``n`` how many distinct paths a row stands for.  Most
+    files are catalogued, so this is far smaller than the listing.
+    """
+    listed = paths.groupBy(path_id("path").alias("id"), "spot").agg(F.first("path").alias("path"), F.count(F.lit(1)).alias("n_lines"))
+    known = files.select("id").distinct().withColumn("known", F.lit(True))
+    lost = F.col("known").isNull()
+    return listed.join(known, "id", "left").groupBy(
+        "spot", F.when(lost, F.col("path")).alias("path"), F.when(lost, F.col("n_lines")).alias("n_lines")
+    ).agg(F.count(F.lit(1)).alias("n"))
+
+
+def counts_of_findings(findings: DataFrame) -> DataFrame:
+    """Per listed spot: distinct listed paths (total) and how many of them are catalogued (indexed)."""
+    return findings.groupBy("spot").agg(
+        F.sum("n").alias("total"), F.sum(F.when(F.col("path").isNull(), F.col("n")).otherwise(0)).alias("indexed"))
+
+
 def summary_lines(counts: DataFrame) -> DataFrame:
     """(spot, 'summary', text): the report's summary line per spot from its counts."""
     missing = F.col("total") - F.col("indexed")

@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.schema import INFO_SCALARS, PHENOMENA_TYPE
+from tessera.schema import INFO_SCALARS, PHENOMENA_TYPE, info_struct
 from tessera.session import BROADCAST_ROW_LIMIT, bounded_broadcast, provably_small
 
 RESET_OPS = ["index", "delete"]
@@ -209,6 +209,20 @@ def delete_documents(files: DataFrame, changes: DataFrame) -> DataFrame:
     return files.join(bounded_broadcast(deleted), "id", "left_anti")
 
 
+def set_field(files: DataFrame, values: DataFrame, field: str, insert: bool = False) -> DataFrame:
+    """The catalogue (id, info) with one field of ``info`` set from ``values`` (id, value), which has one row per id.
+
+    The catalogue meets the values in one join on id; no change is folded.  Ids that the catalogue
+    lacks are ignored, or become documents with this field alone if ``insert``.
+    """
+    given = values.select("id", F.col("value").alias("__value")).where(F.col("__value").isNotNull())
+    stored = files.select("id", "info")
+    joined = merge_by_id(stored, given) if insert else stored.join(bounded_broadcast(given), "id", "left")
+    value, info = F.col("__value"), F.col("info")
+    changed = F.when(info.isNull(), info_struct(**{field: value})).otherwise(info.withField(field, value))
+    return joined.select("id", F.when(value.isNotNull(), changed).otherwise(info).alias("info"))
+
+
 def patches(ids: Column, doc: Column, seq: Column | None = None) -> list[Column]:
     """Columns of an 'update' change batch built from id and doc expressions."""
     return [

@@ -24,8 +24,7 @@ def classify_tape_stage(tape: DataFrame) -> DataFrame:
 
 def set_location(files: DataFrame, locations: DataFrame) -> DataFrame:
     """Set info.location for every located path, creating stub documents for unknown paths."""
-    batch = locations.select(*ch.patches(path_id("path"), info_struct(location=F.col("location"))))
-    return ch.apply_changes(files, batch)
+    return ch.set_field(files, locations.select(path_id("path").alias("id"), F.col("location").alias("value")), "location", insert=True)
 
 
 def location_status(files: DataFrame, locations: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -48,10 +47,8 @@ def location_status(files: DataFrame, locations: DataFrame, keep: tuple[str, ...
 
 def sync_location(files: DataFrame, status: DataFrame) -> DataFrame:
     """The catalogue with changed locations applied to existing documents only."""
-    changed = status.where(F.col("status") == "changed").select(
-        *ch.patches(F.col("id"), info_struct(location=F.col("new_location")))
-    )
-    return ch.apply_changes(files, changed)
+    changed = status.where(F.col("status") == "changed").select("id", F.col("new_location").alias("value"))
+    return ch.set_field(files, changed, "location")
 
 
 def _with_file_location(file_col: Column, file_type, location: Column) -> Column:
@@ -185,8 +182,7 @@ def checksum_mismatches(files_with_path: DataFrame, entries: DataFrame, keep: tu
 
 def sync_checksums(files: DataFrame, mismatches: DataFrame) -> DataFrame:
     """The catalogue with every mismatching md5 overwritten; nothing inserted."""
-    batch = mismatches.select(*ch.patches(F.col("id"), info_struct(md5=F.col("new_md5"))))
-    return ch.apply_changes(files, batch)
+    return ch.set_field(files, mismatches.select("id", F.col("new_md5").alias("value")), "md5")
 
 
 def checksum_worklist(files: DataFrame) -> DataFrame:
@@ -203,7 +199,5 @@ def pending_spots(spot_map: DataFrame, done: DataFrame) -> DataFrame:
 
 def store_checksums(files: DataFrame, hashes: DataFrame) -> DataFrame:
     """The catalogue with md5 set from computed hashes; rows whose hashing failed keep theirs."""
-    ok = hashes.where(F.col("error").isNull() & (F.col("md5") != "")).select(
-        *ch.patches(F.col("id"), info_struct(md5=F.col("md5")))
-    )
-    return ch.apply_changes(files, ok)
+    ok = hashes.where(F.col("error").isNull() & (F.col("md5") != ""))
+    return ch.set_field(files, ok.select("id", F.col("md5").alias("value")), "md5")
