@@ -141,7 +141,7 @@ def close_links(links: DataFrame, max_hops: int = MAX_LINK_HOPS) -> DataFrame:
             break
     above = state.select(F.inline(ancestors("link_path", False))).select(F.col("ancestor").alias("final")).distinct()
     return state.join(above.withColumn("goes_on", F.lit(True)), "final", "left").select(
-        "link_path", "final", "hops", F.coalesce("goes_on", F.lit(False)).alias("goes_on"))
+        "link_path", "final", "hops", F.coalesce("goes_on", F.lit(False)).alias("goes_on")).checkpoint(eager=True)
 
 
 def resolve_links(paths: DataFrame, links: DataFrame, path_col: str = "path", max_hops: int = MAX_LINK_HOPS) -> DataFrame:
@@ -153,8 +153,9 @@ def resolve_links(paths: DataFrame, links: DataFrame, path_col: str = "path", ma
 
     The links are closed first, so that paths meet them in one join, whatever the length of chains
     and cycles.  Only paths that reach a directory with further links below it are looked at again.
+    ``links`` may also be what ``close_links`` returned, for jobs that resolve several sets of paths.
     """
-    closed = close_links(links, max_hops).checkpoint(eager=True)
+    closed = links if "final" in links.columns else close_links(links, max_hops)
     start = paths.select(F.col(path_col).alias("path")).where(F.col("path").isNotNull()).distinct()
     done = _follow(start.select("path", F.col("path").alias("current"), F.lit(0).alias("hops")), closed)
     if not closed.where("goes_on").isEmpty():

@@ -54,7 +54,7 @@ def build_directory_catalogue(spark: SparkSession, base: str, out_dir: str | Non
     Each directory has its archive path, reached through links, and the record of that path; so a link
     carries the record of the original.  Links that lead nowhere in the archive are left out.
     """
-    links, spot_map = inputs.link_map(spark, base), inputs.spot_map(spark, base)
+    links, spot_map = hierarchy.close_links(inputs.link_map(spark, base)), inputs.spot_map(spark, base)
     flagged = hierarchy.flag_canonical_paths(links.select(F.col("link_path").alias("path")), links, spot_map)
     dirs = hierarchy.directories_of(inputs.listed_paths(spark, base), flagged.where(F.col("archive_path").isNotNull()))
     located = hierarchy.flag_canonical_paths(dirs, links, spot_map)
