@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.session import work_path
@@ -24,6 +25,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, name: str = "__row") -> DataFrame:
+    """``df`` with a number for every row, which no other row has and which stays whenever ``df`` is read.
+
+    A row of a Parquet table is known by its file and its place there, so the table is not written
+    again; any other frame is stored first.  Up to 2^40 rows a file.
+    """
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        df = stored(df, "rows")
+    files = df.select(F.col("_metadata.file_path").alias("__file")).distinct()
+    files = files.withColumn("__first", F.shiftleft((F.row_number().over(Window.orderBy("__file")) - 1).cast("long"), 40))
+    rows = df.select("*", F.col("_metadata.file_path").alias("__file"), F.col("_metadata.row_index").alias("__at"))
+    return rows.join(F.broadcast(files), "__file").withColumn(name, F.col("__first") + F.col("__at")).drop("__file", "__first", "__at")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The component of every linked node but the smallest of each: columns id, component.
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
+import re
 from functools import lru_cache
 
 from pyspark import Broadcast
@@ -81,11 +82,19 @@ def counter(data: bytes):
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {piece: i for i, piece in enumerate(pieces(data)) if i not in special.values()}
         encoding = tiktoken.Encoding("file", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
-        return lambda text: len(encoding.encode(text, allowed_special="all"))
+
+        def count(text: str) -> int:
+            # tiktoken fails on very long runs of white space, which the tokenizers library can read.
+            if len(text) >= LONG_BLANK and any(m.end() - m.start() >= LONG_BLANK for m in re.finditer(r"\s++", text)):
+                return len(byte_level(data).encode(text, add_special_tokens=False).ids)
+            return len(encoding.encode(text, allowed_special="all"))
+
+        return count
     tokenizer = byte_level(data)
     return lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
 
 
+LONG_BLANK = 100_000
 #: How byte-level BPE splits a text into words.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 

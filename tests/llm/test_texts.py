@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import jobs
+from tessera.llm.frames import numbered
 from tessera.llm.licenses import NOTICES, scan_licenses
 from tessera.llm.line_dedup import drop_repeated_lines
 from tessera.llm.mixing import draw_mixture, mix_sources, targets
@@ -230,3 +231,10 @@ def test_jobs_over_tables(spark, folders):
         for (doc, n, dropped, text), times in lines_by_brute_force(rows, 10).items():
             lines[(doc, n, dropped, hashlib.sha256(text.encode()).hexdigest())] += times
         assert Counter(tuple(r) for r in jobs.lines_deduplicated(spark, folder).collect()) == lines
+
+
+def test_numbers_of_rows_stay(spark, odd_docs, tmp_path):
+    odd_docs.repartition(5).write.parquet(str(tmp_path / "docs"))
+    for docs in (numbered(spark.read.parquet(str(tmp_path / "docs"))), numbered(odd_docs)):
+        first, second = ({r["__row"]: r["text"] for r in docs.select(*c).collect()} for c in (["__row", "text"], ["text", "doc_id", "__row"]))
+        assert first == second and len(first) == odd_docs.count()

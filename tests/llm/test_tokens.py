@@ -83,3 +83,11 @@ def test_jobs_over_tables(spark, folders, tokenizer):
         sha = lambda data: hashlib.sha256(data).hexdigest()
         want = Counter((r.doc_id, sha(np.array(expected_ids(tokenizer, r.text), "<u4").tobytes()), sha((r.text or "").encode())) for r in docs)
         assert Counter((r.doc_id, r.ids_sha256, r.decoded_sha256) for r in jobs.token_round_trip(spark, folder).collect()) == want
+
+
+def test_very_long_runs_of_white_space(spark, tokenizer_path):
+    texts = [" " * 2_000_000, "a" + "\n" * 1_100_000 + "b", " \t" * 60_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.n_tokens for r in count_tokens(docs, tokenizer_path).collect()}
+    library = Tokenizer.from_file(tokenizer_path)
+    assert got == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
