@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, jobs, quality
-from tessera.llm.frames import stored
+from tessera.llm.frames import numbered, stored
 from tessera.llm.line_dedup import drop_repeated_lines
 from tessera.llm.mixing import draw_mixture
 from tessera.llm.similarity_join import link_similar
@@ -28,8 +28,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies: the one with the smallest key, if any has one."""
-    # Keys can be missing or repeated, so rows get numbers; they are stored, as a second pass could number them otherwise.
-    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    rows = numbered(docs)  # keys can be missing or repeated
     groups = link_similar(rows, width=5, percent=80, key="__row").select("__row", "component_id")
     groups = stored(groups.join(rows.select("__row", "doc_id"), "__row"), "near-copies")
     first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"))
