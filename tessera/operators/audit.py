@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.paths import is_under, path_id, pct
+from tessera.functions.paths import path_id, pct
 from tessera.session import bounded_broadcast
 
 
