@@ -26,7 +26,8 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1
     given, go from the second document on: such passages are copied, where short lines may recur by chance.
 
     Two Bloom filters over the lines' hashes tell which lines occur at all and which may occur
-    twice.  Only the latter are shuffled, as digests, to count their documents exactly.
+    twice.  Only the latter are shuffled, as digests, to count their documents exactly.  Of the
+    texts, only those that lose a line are shuffled, and a few that a third filter takes for such.
 
     Rows that share a key count as one document, and so do rows without a key.  A repeated
     row loses the same lines as its copy.  Columns of ``docs`` named n_lines or n_dropped are
@@ -56,14 +57,23 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, min_length: int = 1
     if keep_first:
         dropped = dropped.where(~F.struct("doc", "body", "at").eqNullSafe(F.col("first")))
     dropped = dropped.groupBy(F.col("doc").alias("__doc"), F.col("body").alias("__body")).agg(F.collect_set("at").alias("__dropped"))
+    dropped = stored(dropped, "dropped-lines")
 
-    # Texts travel to the join as lines, so that they are split once.
-    split = docs.withColumns({"__text": F.xxhash64(text), text: F.split(text, "\n", -1)})
+    # Only texts that may lose a line are shuffled; a filter over those that do tells which.
+    losing, _ = build_filters(dropped.select(F.xxhash64("__doc", "__body").alias("hash")), filter_size(dropped.count()))
+    losing = docs.sparkSession.sparkContext.broadcast(losing)
+    loses = F.arrow_udf(lambda h: pa.array(maybe_in(h.to_numpy(), losing.value)), "boolean")(F.xxhash64(F.col(key), F.xxhash64(text)))
+    whole = docs.where(~loses).withColumns({
+        "n_lines": F.coalesce(F.size(F.split(text, "\n", -1)), F.lit(1)).cast("long"), "n_dropped": F.lit(0).cast("long")})
+
+    # These texts travel to the join as lines, so that they are split once.
+    split = docs.where(loses).withColumns({"__text": F.xxhash64(text), text: F.split(text, "\n", -1)})
     joined = split.join(dropped, F.col(key).eqNullSafe(F.col("__doc")) & (F.col("__text") == F.col("__body")), "left")
     places = F.array_except(F.sequence(F.lit(0), F.size(text) - 1), F.col("__dropped"))
     kept = F.when(F.col("__dropped").isNull(), F.col(text)).otherwise(F.transform(places, lambda i: F.get(text, i)))
-    return joined.withColumns({
+    cut = joined.withColumns({
         "n_lines": F.coalesce(F.size(text), F.lit(1)).cast("long"),
         "n_dropped": F.coalesce(F.size("__dropped"), F.lit(0)).cast("long"),
         text: F.array_join(kept, "\n"),
-    }).drop("__doc", "__body", "__text", "__dropped")
+    })
+    return whole.unionByName(cut.drop("__doc", "__body", "__text", "__dropped"))
