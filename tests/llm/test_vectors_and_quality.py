@@ -47,6 +47,23 @@ def test_best_inner_products(vectors, monkeypatch, shard):
     assert got == best_by_brute_force(vectors.collect(), 20, 5)
 
 
+def test_large_components_and_repeated_queries(spark):
+    """Vectors made up for the test, whose scores need more than 53 bits, and queries that occur twice."""
+    rng = np.random.default_rng(5)
+    rows = [(i, (rng.integers(-9, 10, 8) * 1e6 + rng.integers(0, 5, 8)).tolist()) for i in range(300)]
+    rows += rows[::20] + [(1000, [1e300] * 8)]
+    most = 2 ** 63 - 1024
+    points = [(i, [min(int(64 * x), most) for x in v]) for i, v in rows]
+    got = sorted((r.query_id, r.rank, r.vec_id, r.score) for r in search(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 20 == 0, k=7).collect())
+    want = []
+    for q, asked in points[:300:20] + points[-1:]:
+        scores = [(sum(a * b for a, b in zip(asked, v, strict=True)), i) for i, v in points if i != q]
+        top = sorted((-max(min(s, most), -most), i) for s, i in scores)[:7]
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(top, 1)]
+    assert got == sorted(want)
+
+
 def test_leaves_hold_every_row_once():
     points = np.random.default_rng(0).integers(0, 3, (1000, 2)).astype(float)
     rows = leaves(points, 16)
