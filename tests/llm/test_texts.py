@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tessera.llm import jobs
 from tessera.llm.frames import numbered
-from tessera.llm.licenses import NOTICES, scan_licenses
+from tessera.llm.licenses import NOTICES, closest, scan_licenses
 from tessera.llm.line_dedup import drop_repeated_lines
 from tessera.llm.mixing import draw_mixture, mix_sources, targets
 from tessera.llm.similarity_join import link_similar
@@ -221,6 +221,46 @@ def test_all_license_notices_of_a_line(spark):
     assert found == {1: ["MIT", "Apache-2.0"], 2: ["MIT", "GPL-3.0", "MIT"], 3: ["Apache-2.0", "MIT"], 4: ["MIT", "Apache-2.0"]}
 
 
+def test_mentions_are_no_license_notices(spark):
+    """Sentences made up for the test."""
+    texts = ["This software is not licensed under the MIT License", "We compared the GPL and the MIT License", "License the MIT under Licensed",
+             "It isn't released under the MIT License.", "It was licensed not under the MIT License."]
+    tags = {"# SPDX-License-Identifier: MIT\nx = 1": ["MIT"], "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT": ["GPL-2.0-only", "MIT"],
+            "This is not hard. Licensed under the MIT License.": ["MIT"]}
+    rows = spark.createDataFrame([(t, "x") for t in [*texts, *tags]], "line string, license string")
+    found = defaultdict(list)
+    for r in scan_licenses(rows, text="line", key="line").collect():
+        found[r.doc_id].append(r.license)
+    assert found == tags
+
+
+def test_own_wordings(spark):
+    rows = spark.createDataFrame([(1, "Copy this as you like, said Ann."), (2, "As you like, copy this"), (3, None)], "doc_id long, text string")
+    assert [(r.doc_id, r.license, r.notice) for r in scan_licenses(rows, {"Own": ["Copy this as you like"]}).collect()] == [(1, "Own", "Copy this as you like,")]
+
+
+def passages_by_brute_force(wording, words, most):
+    """The fewest changes between a wording and any passage, by their longest common subsequence."""
+    def common(a, b):
+        if not a or not b:
+            return 0
+        return 1 + common(a[1:], b[1:]) if a[0] == b[0] else max(common(a[1:], b), common(a, b[1:]))
+
+    costs = [len(wording) + j - i - 2 * common(wording, words[i:j]) for i in range(len(words)) for j in range(i + 1, len(words) + 1)]
+    return min((c for c in costs if c <= most), default=None)
+
+
+def test_closest_passages():
+    rng = random.Random(1)
+    for _ in range(300):
+        wording, words = rng.choices("abcde", k=rng.randint(2, 6)), rng.choices("abcdef", k=rng.randint(1, 9))
+        most = rng.randint(0, len(wording) - 1)
+        found = [p for cue in range(len(words)) if (p := closest(wording, words, cue, most))]
+        assert min((len(m) + len(a) for *_, m, a in found), default=None) == passages_by_brute_force(wording, words, most)
+        for first, end, missing, added in found:
+            assert Counter(words[first:end]) + Counter(missing) == Counter(wording) + Counter(added)
+
+
 def test_jobs_over_tables(spark, folders):
     import hashlib
 
