@@ -12,7 +12,7 @@ from tessera.llm.line_dedup import drop_repeated_lines
 from tessera.llm.main_text import extract_main_text
 from tessera.llm.mixing import mix_sources
 from tessera.llm.similarity_join import link_similar
-from tessera.llm.token_counts import count_tokens
+from tessera.llm.token_counts import count_tokens, shared_cache
 from tessera.llm.tokenizers import tokenizer_file
 from tessera.llm.url_filter import Rule, judge_urls
 from tessera.llm.vector_search import search
@@ -56,9 +56,10 @@ def best_matches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Bytes and tokens of every document, and whether it exceeds 1,024 tokens."""
+    """Bytes and tokens of every document, and whether it exceeds 1,024 tokens; texts counted by earlier runs are not encoded again."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return count_tokens(docs, tokenizer_file(TOKENIZER)).select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
+    counted = count_tokens(docs, tokenizer_file(TOKENIZER), shared_cache(spark))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 1024).alias("over_limit"))
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

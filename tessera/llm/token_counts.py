@@ -6,11 +6,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.tokenizers import counter, published
-from tessera.session import work_path
+from tessera.session import ensure_checkpoint_dir, work_path
 
 CACHE = "content string, tokenizer string, n_tokens long"
 
@@ -58,7 +58,16 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str | None =
     return keyed.join(stored, "__content", "left").drop("__content")
 
 
-def read_cache(spark, path: str) -> DataFrame | None:
+def shared_cache(spark: SparkSession) -> str:
+    """A cache that sessions have in common: a folder beside their own ones under ``spark.checkpoint.dir``.
+
+    Where that is not set, the cache lasts as long as the session's own checkpoint folder.
+    """
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or ensure_checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/token-counts"
+
+
+def read_cache(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored counts, or None before the first run; any other failure to read them is raised."""
     try:
         return spark.read.schema(CACHE).parquet(path)

@@ -6,7 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from tessera.llm import bpe, jobs
-from tessera.llm.token_counts import count_tokens, read_cache
+from tessera.llm.token_counts import count_tokens, read_cache, shared_cache
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +91,10 @@ def test_very_long_runs_of_white_space(spark, tokenizer_path):
     got = {r.doc_id: r.n_tokens for r in count_tokens(docs, tokenizer_path).collect()}
     library = Tokenizer.from_file(tokenizer_path)
     assert got == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(texts)}
+
+
+def test_later_runs_take_counts_from_the_shared_cache(spark, folders):
+    first = sorted(jobs.token_counts(spark, folders[0]).collect())
+    known = read_cache(spark, shared_cache(spark)).count()
+    assert sorted(jobs.token_counts(spark, folders[0]).collect()) == first
+    assert read_cache(spark, shared_cache(spark)).count() == known > 0
