@@ -120,13 +120,14 @@ def apply_changes(
     'index' sets the whole document, 'update' patches non-NULL leaves (structs
     merge, arrays are replaced, an absent id is inserted from the patch), 'delete'
     removes the id (unknown ids are ignored); other ops change nothing.  The
-    folded batch is broadcast only when it has at most ``broadcast_limit`` ids.
+    folded batch is broadcast only when the batch has at most ``broadcast_limit`` rows
+    and its documents are small together.
     """
     folded = fold_changes(changes, doc).withColumn("__touched", F.lit(True))
     cat = files.select("id", "info", F.lit(True).alias("__stored"))
     # The fold has at most one row per change, so bounding the raw batch (a
     # scan that stops early) bounds it without running the fold twice.
-    joined = merge_by_id(cat, folded, small=provably_small(changes.select("id"), broadcast_limit))
+    joined = merge_by_id(cat, folded, small=provably_small(changes.select("id", doc), broadcast_limit))
     present, info = _new_info(F.coalesce(F.col("__stored"), F.lit(False)), F.col("info"))
     touched = F.coalesce(F.col("__touched"), F.lit(False))
     return joined.select(

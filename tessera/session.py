@@ -9,12 +9,15 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 # Dimension tables (spot maps, rules, links) stay far below this many rows; a
 # broadcast is only planned when a cheap bounded count proves it.
 BROADCAST_ROW_LIMIT = 200_000
+# Rows can be wide: documents and README texts count by their length as well.
+BROADCAST_BYTE_LIMIT = 64 << 20
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tessera") -> SparkSession:
@@ -82,20 +85,35 @@ def read_or_empty(spark: SparkSession, read: Callable[[], DataFrame], schema: st
         return spark.createDataFrame([], schema)
 
 
-def provably_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """Whether ``df`` holds at most ``limit`` rows, reading at most ``limit + 1``.
+def row_bytes(df: DataFrame) -> Column:
+    """About how many bytes a row of ``df`` takes: the lengths of its texts and nested values, and 8 for any other column."""
+    size = F.lit(0).cast("long")
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size += F.coalesce(F.octet_length(F.to_json(F.struct(value))), F.lit(0))
+        elif isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.coalesce(F.octet_length(value), F.lit(0))
+        else:
+            size += 8
+    return size
+
+
+def provably_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT, most_bytes: int = BROADCAST_BYTE_LIMIT) -> bool:
+    """Whether ``df`` holds at most ``limit`` rows and ``most_bytes`` bytes, reading at most ``limit + 1`` rows.
 
     The count runs every time: a table read from a path can grow between two
     jobs of one session (a stream appending batches), so an earlier answer is
     never reused.
     """
-    return df.limit(limit + 1).count() <= limit
+    rows, size = df.select(row_bytes(df).alias("size")).limit(limit + 1).agg(F.count("*"), F.sum("size")).first()
+    return rows <= limit and (size or 0) <= most_bytes
 
 
 def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it provably holds at most ``limit`` rows.
+    """Broadcast ``df`` only when it provably holds few enough rows and bytes.
 
-    Beyond the bound the frame is returned unchanged, so the join falls back to
+    Beyond the bounds the frame is returned unchanged, so the join falls back to
     a shuffle join and adaptive execution decides at run time.
     """
     return F.broadcast(df) if provably_small(df, limit) else df

@@ -223,3 +223,14 @@ def test_size_check_sees_a_grown_table(spark):
     assert provably_small(spark.read.parquet(folder), 2)
     spark.createDataFrame([(2,), (3,)], "k int").write.mode("append").parquet(folder)
     assert not provably_small(spark.read.parquet(folder), 2)
+
+
+def test_few_long_texts_are_not_broadcast(spark):
+    """README texts made up for the test: two short ones, and two of 40 MB."""
+    from tessera.operators.records import attach_readmes
+
+    dirs = spark.createDataFrame([("x", "/a", None)], "id string, archive_path string, readme string")
+    for times, broadcast in ((1, True), (4 << 20, False)):
+        texts = spark.range(2).select(F.format_string("/d%d/00README", "id").alias("path"), F.repeat(F.lit("read this."), F.col("id").cast("int") + times).alias("content"))
+        plan = attach_readmes(dirs, texts)._jdf.queryExecution().optimizedPlan().toString()
+        assert ("strategy=broadcast" in plan) == broadcast
