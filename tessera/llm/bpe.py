@@ -99,7 +99,10 @@ def least_count(distinct: DataFrame, most: int) -> int:
 
 def encoded(batch: pa.Array, data: bytes) -> pa.Array:
     """The ids of each word of an array, each word encoded by itself."""
-    tokenizer, kind = byte_level(data), pa.list_(pa.int32())
+    kind = pa.list_(pa.int32())
+    if not len(batch):
+        return pa.array([], kind)  # the tokenizer is large, so it is loaded only for words
+    tokenizer = byte_level(data)
     parts = [pa.array([], kind)]
     for at in range(0, len(batch), 1 << 12):
         found = tokenizer.encode_batch_fast(batch.slice(at, 1 << 12).to_pylist(), add_special_tokens=False)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from itertools import cycle
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,9 +71,11 @@ def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key
         return sized.select("*", F.lit(0).cast("long").alias("source_size"), F.lit(0.0).alias("target"),
                             F.lit(0).cast("long").alias("copies")).drop("__range")
     goal = targets(totals, weights, share, most)
-    rates = docs.sparkSession.createDataFrame(
-        [(s, n, float(goal[s]), goal[s] / n if n else 0.0) for s, n in totals.items()],
-        "__of string, source_size long, target double, __rate double")
+    # An Arrow table becomes a frame without starting Python workers, which would stay and take memory.
+    rates = docs.sparkSession.createDataFrame(pa.table({
+        "__of": pa.array(totals, pa.string()), "source_size": pa.array(totals.values(), pa.int64()),
+        "target": pa.array([goal[s] for s in totals], pa.float64()),
+        "__rate": pa.array([goal[s] / n if n else 0.0 for s, n in totals.items()], pa.float64())}))
     before = Window.partitionBy("__source").orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("__source", F.col("__range").alias("__at"),
                            F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__before"))

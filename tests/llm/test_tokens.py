@@ -2,9 +2,12 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tessera.llm import bpe, jobs
 from tessera.llm.token_counts import count_tokens, read_cache, shared_cache
 
@@ -98,3 +101,14 @@ def test_later_runs_take_counts_from_the_shared_cache(spark, folders):
     known = read_cache(spark, shared_cache(spark)).count()
     assert sorted(jobs.token_counts(spark, folders[0]).collect()) == first
     assert read_cache(spark, shared_cache(spark)).count() == known > 0
+
+
+def test_pipeline_passes_short_batches_to_python(spark, tmp_path, monkeypatch):
+    def with_batch(spark, docs, folder):
+        return docs.withColumn("rows", F.arrow_udf(lambda texts: pa.array([len(texts)] * len(texts)), "long")("text"))
+
+    spark.range(3000).select(F.col("id").alias("doc_id"), F.lit("a text").alias("text")).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("batches", with_batch)])
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert corpus_pipeline.run(spark, str(tmp_path)).agg(F.max("rows"), F.count("*")).first() == (500, 3000)
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
