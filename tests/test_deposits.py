@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.plans import inputs
+from tessera.schema import FILE_DOC_DDL
 from tessera.streaming import activity, deposits, history
 
 from archive_rules import deposit_events, finished_logs, path_id, rows, spot_map, spot_of
@@ -137,3 +138,18 @@ def test_lives_of_files(spark, tmp_path):
         history.record_landed(*args, files_per_batch=1)
         assert as_rows(history.file_lives(spark, f"{tmp_path}/out")) == expected_lives(deposit_events(known))
     assert history.file_lives(spark, f"{tmp_path}/out").where(F.col("path") == "/f").count() == 4
+
+
+def test_deposit_events_are_folded_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    # Made-up events.
+    events = spark.range(50).selectExpr("'file' as kind", "concat('/d/f', id) as path", "'DEPOSIT' as action", "id as size")
+    files = spark.createDataFrame([], FILE_DOC_DDL)
+    assert deposits.apply_file_events(files, events.mapInArrow(count, events.schema)).count() == 50
+    assert seen.value == 50
