@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import re
 import tempfile
 
 from pyspark.sql import functions as F
@@ -80,6 +81,25 @@ def test_deposit_lines_keep_colons(spark):
     assert sorted(r["line_no"] for r in parsed.rejects.collect()) == [2, 3]
 
 
+def test_deposit_lines_are_matched_once_for_all_fields(spark):
+    # Made-up deposit log lines: fields inside messages and paths, line ends, letters outside ASCII, sizes too large.
+    start = "2025-01-01 10:00:00:"
+    lines = [
+        start + "/a:REMOVE:x:DEPOSIT:1:REMOVE:2:m", start + "/é\U0001f30a/b\n:c:MKDIR:0:\u00e9 \t\r\n", start + "::DEPOSIT:7:", start + ":DEPOSIT:7:",
+        start + "/a:DEPOSIT:12", start + "/a:DEPOSIT:99999999999999999999:m", start + "/a:deposit:1:m", " " + start + "/a:DEPOSIT:1:m",
+        "2025-01-01 25:00:00:/a:DEPOSIT:1:m", start + "/a:DEPOSIT:12:   ", "", "   ",
+    ]
+    parsed = text.read_deposit_logs(spark.createDataFrame(list(enumerate(lines)), "line_no bigint, line string").withColumn("log_name", F.lit("log")))
+    matches = {n: re.match(r"(?s)(.{19}):(.+?):([A-Z_]+):([0-9]+):(.*)$", line.rstrip()) for n, line in enumerate(lines)}
+    want = {n: (m[2], m[3], int(m[4]), m[5]) for n, m in matches.items() if m and n not in (5, 7, 8)}
+    assert {r["line_no"]: (r["path"], r["action"], r["size"], r["message"]) for r in parsed.rows.collect()} == want
+    rejects = {r["line_no"]: r["reason"] for r in parsed.rejects.collect()}
+    assert rejects == {n: "invalid date or size" if n in (5, 8) else "not an event line" for n in range(len(lines)) if n not in want}
+    # Once to keep the line, once to cut it.
+    fields = parsed.rows.select("ts", "path", "action", "size")
+    assert fields._jdf.queryExecution().executedPlan().toString().lower().count("regexp_") <= 2
+
+
 def test_tape_documents_both_forms(spark):
     folder = scratch()
     # Made-up inventory documents in the full form and the batch form.
