@@ -4,6 +4,8 @@ import hashlib
 import os
 import tempfile
 
+import pandas as pd
+
 from tessera.operators import files as live
 from tessera.operators import repair
 from tessera.schema import FILE_DOC_DDL
@@ -57,6 +59,28 @@ def test_scan_file_tree_follows_links_once(spark):
     assert sorted(p for p, _ in got) == sorted(os.path.join(root, rel) for rel in contents)
 
 
+def test_walk_starts_few_tasks_and_resolves_only_links(spark, tmp_path):
+    for n in range(60):
+        (tmp_path / "tree" / f"d{n}" / "low").mkdir(parents=True)
+        (tmp_path / "tree" / f"d{n}" / "low" / "file").write_text("12")
+    (tmp_path / "tree" / "again").symlink_to(tmp_path / "tree" / "d7")
+    (tmp_path / "root").symlink_to(tmp_path / "tree")
+    found = live.scan_file_tree(spark.createDataFrame([(str(tmp_path / "root"),)], "root string"), dirs_per_task=1)
+    # "again" comes before "d7", so its files are listed below that name, once.
+    names = {f"d{n}" for n in range(60)} - {"d7"} | {"again"}
+    assert sorted(r["path"] for r in found.collect()) == sorted(str(tmp_path / "root" / name / "low" / "file") for name in names)
+    assert found.rdd.getNumPartitions() <= 4 * live.TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def test_large_directories_are_listed_in_parts(tmp_path):
+    for n in range(25):
+        (tmp_path / str(n)).write_text("")
+    batch = pd.DataFrame({"root": [str(tmp_path)], "path": [str(tmp_path)], "real": [""]})
+    parts = list(live._lister(10)(iter([batch])))
+    assert [len(part) for part in parts] == [10, 10, 5]
+    assert {os.path.basename(path) for part in parts for path in part["path"]} == {str(n) for n in range(25)}
+
+
 def test_store_checksums_keeps_failed(spark):
     # Made-up catalogue rows and hash results, one of them failed.
     files = spark.createDataFrame(
